@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.plans import analytics as an
 from starforge.plans import warehouse as wh
-from starforge.plans.cleaning import food_businesses, surviving_businesses
+from starforge.plans.cleaning import food_businesses, food_review_rows, surviving_businesses
 from starforge.sources.tables import RawInputs, read_input
 
 
@@ -99,3 +100,146 @@ def dim_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schedule dimension: raw weekly hours and 24-hour flag per food business."""
     return wh.dim_schedule(wh.keyed_food_businesses(read_input(spark, source_dir, "business")))
+
+
+# Reports ---------------------------------------------------------------------
+
+def _facts(raw: RawInputs) -> DataFrame:
+    return food_review_rows(raw.review, raw.tip, raw.business)
+
+
+def category_review_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food category: businesses, reviews, tips and mean review rating."""
+    raw = _inputs(spark, source_dir)
+    return an.category_review_stats(raw.business, _facts(raw))
+
+
+def city_food_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and city: food businesses, their mean listed rating and review volume."""
+    raw = _inputs(spark, source_dir)
+    return an.city_food_summary(raw.business, _facts(raw))
+
+
+def monthly_review_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar month: review and tip volume and mean review rating."""
+    return an.monthly_review_volume(_facts(_inputs(spark, source_dir)))
+
+
+def business_year_checkin_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business and year: total check-ins and the busiest month."""
+    return an.business_year_checkin_totals(read_input(spark, source_dir, "checkin"))
+
+
+def top_businesses_by_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten businesses with the most valid check-ins."""
+    return an.top_businesses_by_checkins(read_input(spark, source_dir, "checkin"))
+
+
+def top_categories_by_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty food categories whose businesses received the most reviews."""
+    raw = _inputs(spark, source_dir)
+    return an.top_categories_by_reviews(raw.business, _facts(raw))
+
+
+def user_food_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per author of food-business reviews and tips: activity and whether they are a known user."""
+    raw = _inputs(spark, source_dir)
+    return an.user_food_activity(_facts(raw), raw.reviewer)
+
+
+def business_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed rating against the mean review rating of each food business."""
+    raw = _inputs(spark, source_dir)
+    return an.business_rating_drift(raw.business, _facts(raw))
+
+
+def attribute_flag_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per parsed parking, ambience and meal flag: food businesses true, false or unknown."""
+    return an.attribute_flag_share(read_input(spark, source_dir, "business"))
+
+
+def schedule_open_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food business: days with listed hours and the around-the-clock claim."""
+    return an.schedule_open_days(read_input(spark, source_dir, "business"))
+
+
+def category_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often two categories appear on the same food business."""
+    return an.category_cooccurrence(read_input(spark, source_dir, "business"))
+
+
+def checkin_month_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of all valid check-ins falling in each month of the year."""
+    return an.checkin_month_share(read_input(spark, source_dir, "checkin"))
+
+
+def star_distribution_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ratings per state for food businesses."""
+    raw = _inputs(spark, source_dir)
+    return an.star_distribution_by_state(raw.business, _facts(raw))
+
+
+def business_monthly_review_cumulative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food business and month: reviews in the month and running total."""
+    return an.business_monthly_review_cumulative(_facts(_inputs(spark, source_dir)))
+
+
+def location_shared_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locations hosting more than one business of the business dimension."""
+    return an.location_shared_businesses(read_input(spark, source_dir, "business"))
+
+
+def top_reviewed_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten food businesses with the most review and tip rows."""
+    return an.top_reviewed_businesses(_facts(_inputs(spark, source_dir)))
+
+
+def business_year_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business and year: valid check-ins beside reviews and tips."""
+    raw = _inputs(spark, source_dir)
+    return an.business_year_activity(raw.checkin, _facts(raw))
+
+
+def food_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user dimension restricted to authors of food-business reviews or tips."""
+    raw = _inputs(spark, source_dir)
+    return an.food_reviewers(wh.dim_user(raw.reviewer), _facts(raw))
+
+
+def attribute_long_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plain attributes of food businesses, one row per business, attribute and value."""
+    return an.attribute_long_form(read_input(spark, source_dir, "business"))
+
+
+def distinct_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct weekly schedules of food businesses and how many share each."""
+    return an.distinct_schedules(read_input(spark, source_dir, "business"))
+
+
+def business_review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business of the dimension: review and tip counts, mean rating, date range."""
+    raw = _inputs(spark, source_dir)
+    return an.business_review_summary(raw.business, _facts(raw))
+
+
+def category_monthly_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid check-ins by month of year for the businesses of each food category."""
+    raw = _inputs(spark, source_dir)
+    return an.category_monthly_checkins(raw.business, raw.checkin)
+
+
+def category_year_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly review counts and mean rating per food category."""
+    raw = _inputs(spark, source_dir)
+    return an.category_year_review_trend(raw.business, _facts(raw))
+
+
+def price_range_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review rating and volume per listed price range."""
+    raw = _inputs(spark, source_dir)
+    return an.price_range_rating(raw.business, _facts(raw))
+
+
+def business_last_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business: first and last valid check-in time and their number."""
+    return an.checkins_per_business(read_input(spark, source_dir, "checkin"))
