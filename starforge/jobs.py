@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import analytics as an
+from starforge.plans import loads as ld
+from starforge.plans import quality as qa
 from starforge.plans import warehouse as wh
 from starforge.plans.cleaning import food_businesses, food_review_rows, surviving_businesses
+from starforge.session import new_work_dir
+from starforge.sources.schemas import INPUT_SCHEMAS
+from starforge.sources.sinks import ParquetTarget, conform_types
 from starforge.sources.tables import RawInputs, read_input
 
 
@@ -243,3 +248,87 @@ def price_range_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 def business_last_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per business: first and last valid check-in time and their number."""
     return an.checkins_per_business(read_input(spark, source_dir, "checkin"))
+
+
+# Data quality ----------------------------------------------------------------
+
+def _written(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh run folder and read it back."""
+    target = ParquetTarget(new_work_dir(spark, label))
+    target.overwrite(df, name)
+    return target.read(spark, name)
+
+
+def tip_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip rows whose count or date cannot be typed, written apart and read back."""
+    failures = qa.tip_parse_failures(read_input(spark, source_dir, "tip"))
+    return _written(spark, failures, "quarantine", "tip_quarantine")
+
+
+def checkin_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check-in entries that are not valid times, written apart and read back."""
+    failures = qa.checkin_parse_failures(read_input(spark, source_dir, "checkin"))
+    return _written(spark, failures, "quarantine", "checkin_quarantine")
+
+
+def checkin_date_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per check-in entry with its parsed day, year and month."""
+    return qa.checkin_date_parse(read_input(spark, source_dir, "checkin"))
+
+
+def checkin_month_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check-ins per business, year and month; unparseable entries grouped apart."""
+    return qa.checkin_month_counts(read_input(spark, source_dir, "checkin"))
+
+
+def category_token_explode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per category token of every business."""
+    return qa.category_token_explode(read_input(spark, source_dir, "business"))
+
+
+def embedded_json_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strict JSON reading of the parking, ambience and meal records of all businesses."""
+    return qa.embedded_json_parse(read_input(spark, source_dir, "business"))
+
+
+def business_location_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food businesses the business dimension loses to a null location field."""
+    return qa.business_location_orphans(read_input(spark, source_dir, "business"))
+
+
+def review_restriction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review and tip rows before and after restriction to surviving food businesses."""
+    raw = _inputs(spark, source_dir)
+    return qa.review_restriction_audit(raw.review, raw.tip, raw.business)
+
+
+def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeats of each raw input, over all stored columns."""
+    tables = {name: read_input(spark, source_dir, name, declared=False) for name in INPUT_SCHEMAS}
+    return qa.duplicate_row_report(tables)
+
+
+# Loads -------------------------------------------------------------------------
+
+def warehouse_type_conform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension with the values the target database stores."""
+    return conform_types(dim_location(spark, source_dir))
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star schema and overwrite its ten tables in a fresh Parquet
+    target under the session's checkpoint folder; rows written per table."""
+    target = ParquetTarget(new_work_dir(spark, "warehouse"))
+    return ld.warehouse_load(spark, _inputs(spark, source_dir), target)
+
+
+def warehouse_reload_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse twice into one target and report per table whether
+    the second load changed it."""
+    target = ParquetTarget(new_work_dir(spark, "warehouse"))
+    return ld.reload_check(spark, _inputs(spark, source_dir), target)
+
+
+def warehouse_referential_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reference between warehouse tables: rows and unresolved rows."""
+    return ld.referential_check(wh.build_warehouse(_inputs(spark, source_dir)))
