@@ -15,11 +15,12 @@ from starforge.plans import analytics as an
 from starforge.plans import loads as ld
 from starforge.plans import quality as qa
 from starforge.plans import warehouse as wh
-from starforge.plans.cleaning import food_businesses, food_review_rows, surviving_businesses
+from starforge.plans.cleaning import FACT_REVIEW_SCHEMA, food_businesses, food_review_rows, surviving_businesses
 from starforge.session import new_work_dir
 from starforge.sources.schemas import INPUT_SCHEMAS
 from starforge.sources.sinks import ParquetTarget, conform_types
-from starforge.sources.tables import RawInputs, read_input
+from starforge.sources.tables import RawInputs, read_input, table_path
+from starforge.streaming import incremental as inc
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> RawInputs:
@@ -332,3 +333,43 @@ def warehouse_reload_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_referential_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reference between warehouse tables: rows and unresolved rows."""
     return ld.referential_check(wh.build_warehouse(_inputs(spark, source_dir)))
+
+
+# Streams -----------------------------------------------------------------------
+
+def stream_fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the review fact table from the review and tip tables read as
+    streams; returns every row appended once both streams are consumed."""
+    work = new_work_dir(spark, "stream-fact-review")
+    business = read_input(spark, source_dir, "business")
+    members = ParquetTarget(work)
+    members.overwrite(surviving_businesses(business).select("business_id"), "businesses")
+    inc.start_fact_review_stream(
+        spark,
+        table_path(source_dir, "review"),
+        table_path(source_dir, "tip"),
+        members.read(spark, "businesses"),
+        output=f"{work}/fact_review",
+        checkpoint=f"{work}/checkpoint",
+    )
+    return inc.appended_rows(spark, f"{work}/fact_review", FACT_REVIEW_SCHEMA)
+
+
+def stream_checkin_month_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep check-in counts per business, year and month from the check-in
+    table read as a stream; returns the counts once it is consumed."""
+    work = new_work_dir(spark, "stream-checkin-months")
+    inc.start_checkin_month_stream(
+        spark, table_path(source_dir, "checkin"), output=f"{work}/counts", checkpoint=f"{work}/checkpoint"
+    )
+    return inc.latest_counts(spark, f"{work}/counts", ["business_id", "year", "month"], inc.CHECKIN_COUNT_SCHEMA)
+
+
+def stream_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep review counts per day from the review table read as a stream,
+    late rows included; returns the counts once it is consumed."""
+    work = new_work_dir(spark, "stream-daily-reviews")
+    inc.start_daily_review_stream(
+        spark, table_path(source_dir, "review"), output=f"{work}/counts", checkpoint=f"{work}/checkpoint"
+    )
+    return inc.latest_counts(spark, f"{work}/counts", ["date"], inc.DAILY_REVIEW_SCHEMA)
