@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import analytics as an
+from starforge.plans import estimates as est
 from starforge.plans import loads as ld
 from starforge.plans import quality as qa
 from starforge.plans import warehouse as wh
@@ -373,3 +374,21 @@ def stream_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFram
         spark, table_path(source_dir, "review"), output=f"{work}/counts", checkpoint=f"{work}/checkpoint"
     )
     return inc.latest_counts(spark, f"{work}/counts", ["date"], inc.DAILY_REVIEW_SCHEMA)
+
+
+# Estimates -------------------------------------------------------------------
+
+def approx_distinct_reviewers_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food business: estimated number of distinct review and tip authors."""
+    return est.distinct_reviewers_per_business(_facts(_inputs(spark, source_dir)))
+
+
+def approx_distinct_users_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: estimated number of distinct active authors of food-business reviews and tips."""
+    return est.distinct_users_per_month(_facts(_inputs(spark, source_dir)))
+
+
+def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food category: estimated median and 90th percentile review length."""
+    raw = _inputs(spark, source_dir)
+    return est.review_length_quantiles(raw.business, _facts(raw))
