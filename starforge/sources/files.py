@@ -77,17 +77,6 @@ def read_tip_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed_tip_fields(raw)
 
 
-def write_tip_csv(df: DataFrame, path: str) -> None:
-    """Write raw tip fields as a CSV export with a header, one file per partition."""
-    (
-        df.select(*TIP_RAW_SCHEMA.fieldNames())
-        .write.mode("errorifexists")
-        .options(**{k: v for k, v in TIP_CSV_OPTIONS.items() if k not in ("multiLine", "dateFormat")})
-        .option("quoteAll", "false")
-        .csv(path)
-    )
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
