@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starforge.plans import analytics as an
 from starforge.plans import estimates as est
 from starforge.plans import loads as ld
+from starforge.plans import prediction as pred
 from starforge.plans import quality as qa
 from starforge.plans import warehouse as wh
 from starforge.plans.cleaning import FACT_REVIEW_SCHEMA, food_businesses, food_review_rows, surviving_businesses
@@ -392,3 +393,10 @@ def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> Data
     """Per food category: estimated median and 90th percentile review length."""
     raw = _inputs(spark, source_dir)
     return est.review_length_quantiles(raw.business, _facts(raw))
+
+
+# Prediction ------------------------------------------------------------------
+
+def review_star_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a star-rating model on about 80% of reviews and score the rest."""
+    return pred.review_star_predictions(read_input(spark, source_dir, "review"), read_input(spark, source_dir, "business"))
