@@ -6,11 +6,14 @@ some columns, nulls first, without sending the rows to one task:
 1. Range-partition the rows on the ordering columns (plus an input-position
    tie-breaker, so even one value repeated across a third of the rows is
    split over many partitions) and sort inside each partition.
-2. Materialise that layout with a reliable ``checkpoint`` in the session's
-   shared checkpoint folder. Range bounds come from sampling, so without
-   this the counting pass and the numbering pass could see different
-   layouts; after it, both read the same partitions, and a lost executor
-   cannot change them.
+2. Freeze that layout with a reliable ``checkpoint`` in the session's
+   shared checkpoint folder. Range bounds come from sampling, so two
+   independent evaluations could lay rows out differently; the counting
+   branch and the numbering branch instead read one frozen layout (within
+   the first job both read the same shuffle output, and afterwards the
+   checkpoint files), and a lost executor cannot change it. The checkpoint
+   is lazy: it is written after the first job that uses the keys, so no
+   extra pass runs when the keys are declared.
 3. Count rows per partition. That small table (one row per partition) gets
    running offsets and is broadcast; its size is bounded by the partition
    count, not by the data.
@@ -53,8 +56,8 @@ def with_ordered_key(
 ) -> DataFrame:
     """Add ``key_col``: a bigint numbering rows 1..n by ``order_by``, nulls first.
 
-    The result is materialised in the session's checkpoint folder, so it is
-    computed once however many tables are later derived from it.
+    The layout is computed once and checkpointed in the session's shared
+    checkpoint folder, however many tables are later derived from it.
     """
     checkpoint_root(df.sparkSession)
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
@@ -63,7 +66,7 @@ def with_ordered_key(
         .repartitionByRange(_partition_count(df, num_partitions), *ordering, F.col(_POSITION))
         .sortWithinPartitions(*ordering, F.col(_POSITION))
         .drop(_POSITION)
-        .checkpoint(eager=True)
+        .checkpoint(eager=False)
     )
     position = F.monotonically_increasing_id()
     located = laid_out.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,17 +30,26 @@ REFERENCES = (
 )
 
 
-def load_tables(spark: SparkSession, warehouse: Warehouse, target: TableTarget, conform: bool = True) -> DataFrame:
+def load_tables(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    target: TableTarget,
+    conform: bool = True,
+    concurrency: int = 4,
+) -> DataFrame:
     """Overwrite every table of ``warehouse`` in ``target``; one row per table.
 
-    Tables are written one after another, each from keyed intermediates
-    that were materialised once, so keys agree across all ten. Rows are
-    counted while they are written.
+    Up to ``concurrency`` tables are written at once as concurrent Spark
+    jobs, so small tables do not leave the cluster idle. All tables derive
+    from keyed intermediates that are laid out once, so keys agree across
+    all ten. Rows are counted while they are written.
     """
-    counts = []
-    for name, df in warehouse.tables().items():
-        stored = conform_types(df) if conform else df
-        counts.append((name, target.overwrite(stored, name)))
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
+        return name, target.overwrite(conform_types(df) if conform else df, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        counts = list(pool.map(write, warehouse.tables().items()))
     return spark.createDataFrame(counts, LOAD_REPORT_SCHEMA)
 
 
