@@ -29,6 +29,13 @@ def _inputs(spark: SparkSession, source_dir: str) -> RawInputs:
     return RawInputs.read(spark, source_dir)
 
 
+def _written(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh run folder and read it back."""
+    target = ParquetTarget(new_work_dir(spark, label))
+    target.overwrite(df, name)
+    return target.read(spark, name)
+
+
 # Warehouse tables -----------------------------------------------------------
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,9 +80,11 @@ def dim_user_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Review fact table: reviews and tips of businesses of the business dimension."""
+    """Review fact table: reviews and tips of businesses of the business
+    dimension, written to a fresh Parquet table and read back."""
     raw = _inputs(spark, source_dir)
-    return wh.fact_review(raw.review, raw.tip, surviving_businesses(raw.business))
+    facts = wh.fact_review(raw.review, raw.tip, surviving_businesses(raw.business))
+    return _written(spark, facts, "fact-review", "review")
 
 
 def fact_review_text_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,13 +264,6 @@ def business_last_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Data quality ----------------------------------------------------------------
 
-def _written(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
-    """Write ``df`` as table ``name`` in a fresh run folder and read it back."""
-    target = ParquetTarget(new_work_dir(spark, label))
-    target.overwrite(df, name)
-    return target.read(spark, name)
-
-
 def tip_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tip rows whose count or date cannot be typed, written apart and read back."""
     failures = qa.tip_parse_failures(read_input(spark, source_dir, "tip"))
