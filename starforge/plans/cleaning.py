@@ -61,9 +61,10 @@ def surviving_businesses(business: DataFrame) -> DataFrame:
     """Food businesses whose six location fields are all non-null.
 
     These are exactly the members of the business dimension; review facts
-    are kept only for them.
+    are kept only for them. Copies of a business are identical, so the
+    location filter runs before deduplication, where it reaches the scan.
     """
-    return food_businesses(business).where(has_complete_location())
+    return food_businesses(business.where(has_complete_location()))
 
 
 def typed_reviews(review: DataFrame) -> DataFrame:
