@@ -38,7 +38,6 @@ from starforge.plans.cleaning import (
     food_businesses,
     has_complete_location,
     stack_review_rows,
-    surviving_businesses,
     typed_reviews,
     typed_tips,
 )
@@ -56,7 +55,6 @@ from starforge.sources.tables import RawInputs
 BUSINESS_KEY = "business_key"
 
 USER_COLUMNS = ("user_id", "average_stars", "cool", "fans", "funny", "useful", "review_count")
-FLAG_NAMES = tuple(flag for flags in EMBEDDED_RECORDS.values() for flag in flags)
 
 
 def keyed_food_businesses(business: DataFrame) -> DataFrame:
