@@ -402,3 +402,8 @@ def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> Data
 def review_star_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train a star-rating model on about 80% of reviews and score the rest."""
     return pred.review_star_predictions(read_input(spark, source_dir, "review"), read_input(spark, source_dir, "business"))
+
+
+def weekly_open_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food business: weekly open minutes parsed from its hours text."""
+    return an.weekly_open_hours(read_input(spark, source_dir, "business"))

@@ -443,3 +443,44 @@ def price_range_rating(business: DataFrame, facts: DataFrame) -> DataFrame:
         )
         .select("price_range", "n_businesses", "n_reviews", _mean().alias("avg_stars"))
     )
+
+
+# Opening hours as written, "H:M-H:M" with one- or two-digit fields.
+HOURS_RANGE = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+MINUTES_PER_DAY = 24 * 60
+
+
+def _open_minutes(text: Column) -> tuple[Column, Column]:
+    """Minutes open and whether the range runs past midnight, for one day's hours text.
+
+    A closing time before the opening time runs past midnight; equal times
+    (such as ``0:0-0:0``) mean open all day. Text in any other form gives
+    null for both.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, HOURS_RANGE, i).cast("int")
+
+    valid = text.rlike(HOURS_RANGE)
+    opens = part(1) * 60 + part(2)
+    closes = part(3) * 60 + part(4)
+    minutes = (
+        F.when(closes > opens, closes - opens)
+        .when(closes == opens, F.lit(MINUTES_PER_DAY))
+        .otherwise(closes + MINUTES_PER_DAY - opens)
+    )
+    return F.when(valid, minutes), F.when(valid, closes < opens)
+
+
+def weekly_open_hours(business: DataFrame) -> DataFrame:
+    """Per food business: days with readable hours, weekly open minutes and
+    days whose hours run past midnight."""
+    days = [_open_minutes(F.col("hours").getField(d)) for d in WEEKDAYS]
+    readable = [F.when(m.isNotNull(), 1).otherwise(0) for m, _ in days]
+    minutes = [F.coalesce(m, F.lit(0)) for m, _ in days]
+    late = [F.when(p, 1).otherwise(0) for _, p in days]
+    return food_businesses(business).select(
+        "business_id",
+        sum(readable[1:], readable[0]).cast("int").alias("readable_days"),
+        sum(minutes[1:], minutes[0]).cast("long").alias("weekly_open_minutes"),
+        sum(late[1:], late[0]).cast("int").alias("past_midnight_days"),
+    )

@@ -216,3 +216,31 @@ SELECT s.attributes.RestaurantsPriceRange2 AS price_range, count(DISTINCT s.busi
     count(f.business_id) AS n_reviews, avg(f.stars) AS avg_stars
 FROM surviving s LEFT JOIN (SELECT * FROM ffacts WHERE NOT isTip) f ON f.business_id = s.business_id
 GROUP BY 1"""
+
+
+def _day_minutes_sql(day: str) -> tuple[str, str]:
+    text = f"hours.{day}"
+    valid = f"regexp_full_match({text}, '[0-9]{{1,2}}:[0-9]{{1,2}}-[0-9]{{1,2}}:[0-9]{{1,2}}')"
+    opens = (f"(CAST(split_part(split_part({text}, '-', 1), ':', 1) AS INTEGER) * 60 + "
+             f"CAST(split_part(split_part({text}, '-', 1), ':', 2) AS INTEGER))")
+    closes = (f"(CAST(split_part(split_part({text}, '-', 2), ':', 1) AS INTEGER) * 60 + "
+              f"CAST(split_part(split_part({text}, '-', 2), ':', 2) AS INTEGER))")
+    minutes = (f"CASE WHEN {valid} THEN CASE WHEN {closes} > {opens} THEN {closes} - {opens} "
+               f"WHEN {closes} = {opens} THEN 1440 ELSE {closes} + 1440 - {opens} END END")
+    late = f"CASE WHEN {valid} THEN {closes} < {opens} END"
+    return minutes, late
+
+
+def _weekly_open_hours_sql() -> str:
+    days = [_day_minutes_sql(d) for d in WEEKDAYS]
+    readable = " + ".join(f"(CASE WHEN ({m}) IS NOT NULL THEN 1 ELSE 0 END)" for m, _ in days)
+    minutes = " + ".join(f"coalesce({m}, 0)" for m, _ in days)
+    late = " + ".join(f"(CASE WHEN {p} THEN 1 ELSE 0 END)" for _, p in days)
+    return _with(FOOD_CTE) + (
+        f"SELECT business_id, CAST({readable} AS INTEGER) AS readable_days, "
+        f"CAST({minutes} AS BIGINT) AS weekly_open_minutes, "
+        f"CAST({late} AS INTEGER) AS past_midnight_days FROM food"
+    )
+
+
+WEEKLY_OPEN_HOURS_SQL = _weekly_open_hours_sql()

@@ -36,6 +36,7 @@ CASES = {
     "category_monthly_checkins": (jobs.category_monthly_checkins, sql.CATEGORY_MONTHLY_CHECKINS_SQL),
     "category_year_review_trend": (jobs.category_year_review_trend, sql.CATEGORY_YEAR_REVIEW_TREND_SQL),
     "price_range_rating": (jobs.price_range_rating, sql.PRICE_RANGE_RATING_SQL),
+    "weekly_open_hours": (jobs.weekly_open_hours, sql.WEEKLY_OPEN_HOURS_SQL),
 }
 
 
