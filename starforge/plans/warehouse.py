@@ -162,6 +162,7 @@ def checkin_years(checkin: DataFrame) -> DataFrame:
 
 
 def dim_business_year(years: DataFrame) -> DataFrame:
+    """One row per business and check-in year, null year included, with ``year_id``."""
     return years.select("business_id", "year", "year_id")
 
 
