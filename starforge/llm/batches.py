@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def column(name: str):

@@ -16,8 +16,8 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_SYMBOLS = 400_000
-REMEMBERED = 600_000
+BLOCK_SYMBOLS = 200_000
+REMEMBERED = 200_000
 LONG = 96  # strings with more bytes are merged one by one with a heap
 _NONE = np.int64(1) << 62
 _RANK_BITS = 24
