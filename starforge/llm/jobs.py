@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starforge.llm.codec import decode_documents, encode_documents
 from starforge.llm.language import identify_languages, train_language_model
 from starforge.llm.quality import judge
+from starforge.llm.simhash import group_near_copies
 from starforge.llm.token_counts import count_tokens
 from starforge.llm.token_files import read_token_files, write_token_files
 from starforge.session import new_work_dir
@@ -77,3 +78,9 @@ def token_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     write_token_files(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), path, end_id=2)
     return read_token_files(spark, path).drop("ids")
+
+
+def near_copy_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near-copies."""
+    groups = group_near_copies(documents(spark, source_dir), words=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
