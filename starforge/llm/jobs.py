@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.codec import decode_documents, encode_documents
+from starforge.llm.contamination import find_items
 from starforge.llm.language import identify_languages, train_language_model
 from starforge.llm.quality import judge
+from starforge.llm.repeats import cut_repeats
 from starforge.llm.simhash import group_near_copies
 from starforge.llm.token_counts import count_tokens
 from starforge.llm.token_files import read_token_files, write_token_files
@@ -84,3 +86,16 @@ def near_copy_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and its group of near-copies."""
     groups = group_near_copies(documents(spark, source_dir), words=4, distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document loses when passages of 200 bytes that stand elsewhere are cut."""
+    cut = cut_repeats(documents(spark, source_dir), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found in documents: one row per document and item."""
+    items = spark.read.parquet(table_path(source_dir, "benchmark"))
+    found = find_items(documents(spark, source_dir), items)
+    return found.select(F.col("document").alias("doc_id"), F.col("item").alias("item_id"), "containment")
