@@ -36,14 +36,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     last = None
     while True:
         both = edges.union(edges.select("component", "node"))
-        least = both.groupBy("node").agg(F.min("component").alias("least"))
+        # Saved first, so that Spark can split the join at a node with very many links.
+        least = saved(both.groupBy("node").agg(F.min("component").alias("least")), "links")
         larger = (
             both.join(least, "node")
             .where(F.col("component") > F.col("node"))
             .select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
             .distinct()
         )
-        least = larger.groupBy("node").agg(F.min("component").alias("least"))
+        least = saved(larger.groupBy("node").agg(F.min("component").alias("least")), "links")
         smaller = larger.join(least, "node").select(
             F.explode(F.array(F.struct("node", F.col("least").alias("component")), F.struct(F.col("component").alias("node"), F.col("least").alias("component")))).alias("link")
         )

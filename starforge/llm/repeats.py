@@ -103,18 +103,20 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
 
     text = column(text_col).cast("binary").alias("text")
     marks = saved(keyed.select(*KEY, text).mapInArrow(mark, schema), "passages")
-    often = marks.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Counts are saved before they are joined, so that Spark can split the joins at very frequent anchors.
+    often = saved(marks.groupBy("anchor").count().where("count > 1").select("anchor"), "passages")
     marks = saved(marks.join(often, "anchor", "left_semi"), "passages")
     kinds = marks.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(KEY[0]).alias(KEY[0]), *(F.min_by(c, KEY[0]).alias(c) for c in (KEY[1], "start", "size", "at"))
     )
-    kinds = saved(kinds.join(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")), "anchor"), "passages")
+    kinds = saved(kinds, "passages")
+    several = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "passages")
 
     whole = marks.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     spans = whole.select(*KEY, "start", (F.col("start") + F.col("size")).alias("end"))
 
     piece = F.substring("text", (F.col("start") + 1).cast("int"), F.col("size").cast("int")).alias("piece")
-    texts = kinds.where("kinds > 1").join(keyed.select(*KEY, text), KEY).select(*KEY, "anchor", "start", "at", "n", "kinds", piece)
+    texts = kinds.join(several, "anchor").join(keyed.select(*KEY, text), KEY).select(*KEY, "anchor", "start", "at", "n", "kinds", piece)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None

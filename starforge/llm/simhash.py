@@ -26,7 +26,7 @@ from starforge.llm.batches import per_text
 from starforge.llm.components import connected_components, saved
 
 SEED = 42
-GROUP_ROWS = 4096
+GROUP_ROWS = 2048
 _ROW_COST = 100  # shuffling a row against comparing a pair
 
 
@@ -161,7 +161,7 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array((key ^ key >> np.uint64(32)).view(np.int64)), batch.column(0)], ["key", "print"])
 
     keyed = prints.mapInArrow(keys, "key long, print long")
-    large = keyed.groupBy("key").count().where(F.col("count") > GROUP_ROWS)
+    large = saved(keyed.groupBy("key").count().where(F.col("count") > GROUP_ROWS), "large-groups")
     blocks = F.ceil(F.coalesce("count", F.lit(1)) / GROUP_ROWS).cast("int")
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.least(i, "own") * F.col("blocks") + F.greatest(i, "own"))
@@ -205,6 +205,6 @@ def group_near_copies(
     placed = smallest.join(nodes, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    firsts = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    firsts = saved(placed.groupBy("component").agg(F.min("first").alias("component_id")), "fingerprints")
     groups = placed.join(firsts, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
