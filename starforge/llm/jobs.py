@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starforge.llm.codec import decode_documents, encode_documents
 from starforge.llm.contamination import find_items
 from starforge.llm.language import identify_languages, train_language_model
+from starforge.llm.licenses import scan_licenses
 from starforge.llm.quality import judge
 from starforge.llm.repeats import cut_repeats
 from starforge.llm.simhash import group_near_copies
@@ -99,3 +100,8 @@ def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
     items = spark.read.parquet(table_path(source_dir, "benchmark"))
     found = find_items(documents(spark, source_dir), items)
     return found.select(F.col("document").alias("doc_id"), F.col("item").alias("item_id"), "containment")
+
+
+def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return scan_licenses(documents(spark, source_dir))
