@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layouts accepted by the strict parsers, anchored at both ends.
-DAY_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
-INT_LAYOUT = r"^-?[0-9]+$"
+DAY_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+INT_LAYOUT = r"^-?[0-9]+\z"
 
 # The token that stands for a missing value in exported text fields.
 NULL_TOKEN = "NULL"

@@ -43,4 +43,6 @@ def parse_flag_record(c: str | Column, fields: Sequence[str], python_literals: b
     text = F.col(c) if isinstance(c, str) else c
     if python_literals:
         text = python_literals_to_json(text)
+    # The parser would stop at the closing brace and ignore what follows.
+    text = F.when(text.rlike(r"^\s*\{[^{}]*\}\s*\z"), text)
     return F.from_json(text, flag_record_type(fields), {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})

@@ -18,7 +18,7 @@ from starforge.plans import prediction as pred
 from starforge.plans import quality as qa
 from starforge.plans import warehouse as wh
 from starforge.plans.cleaning import FACT_REVIEW_SCHEMA, food_businesses, food_review_rows, surviving_businesses
-from starforge.session import new_work_dir
+from starforge.session import lasting_dir
 from starforge.sources.schemas import INPUT_SCHEMAS
 from starforge.sources.sinks import ParquetTarget, conform_types
 from starforge.sources.tables import RawInputs, read_input, table_path
@@ -29,9 +29,9 @@ def _inputs(spark: SparkSession, source_dir: str) -> RawInputs:
     return RawInputs.read(spark, source_dir)
 
 
-def _written(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
-    """Write ``df`` as table ``name`` in a fresh run folder and read it back."""
-    target = ParquetTarget(new_work_dir(spark, label))
+def _written(spark: SparkSession, source_dir: str, df: DataFrame, label: str, name: str) -> DataFrame:
+    """Replace table ``name`` of the job's lasting folder with ``df`` and read it back."""
+    target = ParquetTarget(lasting_dir(spark, label, source_dir))
     target.overwrite(df, name)
     return target.read(spark, name)
 
@@ -84,7 +84,7 @@ def fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
     dimension, written to a fresh Parquet table and read back."""
     raw = _inputs(spark, source_dir)
     facts = wh.fact_review(raw.review, raw.tip, surviving_businesses(raw.business))
-    return _written(spark, facts, "fact-review", "review")
+    return _written(spark, source_dir, facts, "fact-review", "review")
 
 
 def fact_review_text_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,13 +267,13 @@ def business_last_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
 def tip_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tip rows whose count or date cannot be typed, written apart and read back."""
     failures = qa.tip_parse_failures(read_input(spark, source_dir, "tip"))
-    return _written(spark, failures, "quarantine", "tip_quarantine")
+    return _written(spark, source_dir, failures, "quarantine", "tip_quarantine")
 
 
 def checkin_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check-in entries that are not valid times, written apart and read back."""
     failures = qa.checkin_parse_failures(read_input(spark, source_dir, "checkin"))
-    return _written(spark, failures, "quarantine", "checkin_quarantine")
+    return _written(spark, source_dir, failures, "quarantine", "checkin_quarantine")
 
 
 def checkin_date_parse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,16 +321,16 @@ def warehouse_type_conform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the star schema and overwrite its ten tables in a fresh Parquet
-    target under the session's checkpoint folder; rows written per table."""
-    target = ParquetTarget(new_work_dir(spark, "warehouse"))
+    """Build the star schema and overwrite its ten tables in the
+    lasting folder of this source; rows written per table."""
+    target = ParquetTarget(lasting_dir(spark, "warehouse", source_dir))
     return ld.warehouse_load(spark, _inputs(spark, source_dir), target)
 
 
 def warehouse_reload_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse twice into one target and report per table whether
     the second load changed it."""
-    target = ParquetTarget(new_work_dir(spark, "warehouse"))
+    target = ParquetTarget(lasting_dir(spark, "warehouse", source_dir))
     return ld.reload_check(spark, _inputs(spark, source_dir), target)
 
 
@@ -344,7 +344,7 @@ def warehouse_referential_check(spark: SparkSession, source_dir: str) -> DataFra
 def stream_fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the review fact table from the review and tip tables read as
     streams; returns every row appended once both streams are consumed."""
-    work = new_work_dir(spark, "stream-fact-review")
+    work = lasting_dir(spark, "stream-fact-review", source_dir)
     business = read_input(spark, source_dir, "business")
     members = ParquetTarget(work)
     members.overwrite(surviving_businesses(business).select("business_id"), "businesses")
@@ -362,7 +362,7 @@ def stream_fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_checkin_month_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep check-in counts per business, year and month from the check-in
     table read as a stream; returns the counts once it is consumed."""
-    work = new_work_dir(spark, "stream-checkin-months")
+    work = lasting_dir(spark, "stream-checkin-months", source_dir)
     inc.start_checkin_month_stream(
         spark, table_path(source_dir, "checkin"), output=f"{work}/counts", checkpoint=f"{work}/checkpoint"
     )
@@ -372,7 +372,7 @@ def stream_checkin_month_counts(spark: SparkSession, source_dir: str) -> DataFra
 def stream_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep review counts per day from the review table read as a stream,
     late rows included; returns the counts once it is consumed."""
-    work = new_work_dir(spark, "stream-daily-reviews")
+    work = lasting_dir(spark, "stream-daily-reviews", source_dir)
     inc.start_daily_review_stream(
         spark, table_path(source_dir, "review"), output=f"{work}/counts", checkpoint=f"{work}/checkpoint"
     )

@@ -53,22 +53,6 @@ def nested_fields(parent: str, fields: Sequence[str], present: Sequence[str] | N
     return out
 
 
-def flatten_structs(df: DataFrame, structs: Sequence[str]) -> DataFrame:
-    """Replace struct columns by their fields, one level, without prefixes.
-
-    Raises if a field name would clash with another output column.
-    """
-    keep = [c for c in df.columns if c not in structs]
-    names = list(keep)
-    cols: list[Column] = [F.col(c) for c in keep]
-    for s in structs:
-        for field in df.schema[s].dataType.fieldNames():
-            if field in names:
-                raise ValueError(f"flattening {s} would duplicate column {field}")
-            names.append(field)
-            cols.append(F.col(s).getField(field).alias(field))
-    return df.select(*cols)
-
 
 def month_count_columns(month: str | Column) -> list[Column]:
     """Twelve bigint columns, January .. December, counting rows per month.

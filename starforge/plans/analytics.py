@@ -359,7 +359,7 @@ def business_year_activity(checkin: DataFrame, facts: DataFrame) -> DataFrame:
 
 def food_reviewers(users: DataFrame, facts: DataFrame) -> DataFrame:
     """Users who wrote at least one review or tip of a food business."""
-    return users.join(facts.select("user_id"), "user_id", "left_semi")
+    return users.join(facts.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def attribute_long_form(business: DataFrame) -> DataFrame:
@@ -445,8 +445,8 @@ def price_range_rating(business: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-# Opening hours as written, "H:M-H:M" with one- or two-digit fields.
-HOURS_RANGE = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+# Opening hours as written, "H:M-H:M" with one- or two-digit fields, up to 24:00.
+HOURS_RANGE = r"^([01]?[0-9]|2[0-4]):([0-5]?[0-9])-([01]?[0-9]|2[0-4]):([0-5]?[0-9])\z"
 MINUTES_PER_DAY = 24 * 60
 
 
@@ -460,9 +460,9 @@ def _open_minutes(text: Column) -> tuple[Column, Column]:
     def part(i: int) -> Column:
         return F.regexp_extract(text, HOURS_RANGE, i).cast("int")
 
-    valid = text.rlike(HOURS_RANGE)
     opens = part(1) * 60 + part(2)
     closes = part(3) * 60 + part(4)
+    valid = F.when(text.rlike(HOURS_RANGE), (opens <= MINUTES_PER_DAY) & (closes <= MINUTES_PER_DAY))
     minutes = (
         F.when(closes > opens, closes - opens)
         .when(closes == opens, F.lit(MINUTES_PER_DAY))

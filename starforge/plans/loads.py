@@ -63,9 +63,10 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
 
     The hash sums two independent 64-bit row hashes as exact decimals, so
     it does not depend on row order or partitioning and detects any change
-    of content short of a hash collision.
+    of content short of a hash collision. Row hashes skip nulls, so each
+    column is hashed together with whether it is null.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [part for c in df.columns for part in (F.col(c), F.col(c).isNull())]
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(20,0)")), F.lit(0)).alias("h1"),
@@ -98,18 +99,18 @@ def reload_check(spark: SparkSession, inputs: RawInputs, target: TableTarget) ->
 def referential_check(warehouse: Warehouse) -> DataFrame:
     """Per reference between tables: child rows and rows whose value finds no parent.
 
-    Null references count as orphans. Each check is one left join of the
-    child column against the distinct parent values.
+    Null references count as orphans. References are counted per value first,
+    so a value that many rows hold is one row at the join.
     """
     tables = warehouse.tables()
     checks = []
     for child, col, parent, pcol in REFERENCES:
-        refs = tables[child].select(F.col(col).alias("ref"))
+        refs = tables[child].groupBy(F.col(col).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
         targets = tables[parent].select(F.col(pcol).alias("ref")).distinct().withColumn("found", F.lit(True))
         checks.append(
             refs.join(targets, "ref", "left").agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col("found").isNull()).alias("n_orphans"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).alias("n_orphans"),
             ).select(F.lit(f"{child}.{col}->{parent}.{pcol}").alias("relation"), "n_rows", "n_orphans")
         )
     out = checks[0]

@@ -108,11 +108,13 @@ def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     One aggregation per table groups identical rows; map-side partial
     aggregation folds copies before the shuffle, so a record repeated
-    across a large share of the table costs one row per task.
+    across a large share of the table costs one row per task. Long texts are
+    shuffled and compared as SHA-256 digests.
     """
     reports = []
     for name, df in tables.items():
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        keys = [F.sha2(F.col(c).cast("binary"), 256).alias(c) if c == "text" else F.col(c) for c in df.columns]
+        grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
         reports.append(
             grouped.agg(
                 F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"),

@@ -138,8 +138,9 @@ def fact_review(review: DataFrame, tip: DataFrame, businesses: DataFrame, strip_
     kept; null or unknown ``business_id`` drops the row. ``strip_text``
     deletes line feeds from the text.
     """
-    stacked = stack_review_rows(typed_reviews(review), keyed_tips(tip))
-    facts = restrict_to(stacked, businesses, ["business_id"])
+    # Restricted first, so that only the tips that stay are sorted and numbered.
+    reviews, tips = (restrict_to(rows, businesses, ["business_id"]) for rows in (typed_reviews(review), tip))
+    facts = stack_review_rows(reviews, keyed_tips(tips))
     if strip_text:
         facts = facts.withColumn("text", strip_line_feeds("text"))
     return facts.select(*FACT_REVIEW_SCHEMA.fieldNames())

@@ -70,6 +70,9 @@ stacked AS (
     SELECT * FROM reviews UNION ALL SELECT * FROM tips
 )"""
 
+# Tips of other businesses are dropped before the rest are numbered.
+FOOD_TIPS_CTE = TIPS_CTE.replace("FROM tip\n", "FROM tip WHERE business_id IN (SELECT business_id FROM surviving)\n")
+
 CHECKIN_CTE = """
 entries AS (
     SELECT business_id, unnest(string_split("date", ', ')) AS entry FROM checkin
@@ -123,10 +126,10 @@ SELECT user_id, average_stars, cool, fans, funny, useful, review_count FROM revi
 
 DIM_USER_PREVIEW_SQL = DIM_USER_SQL + "\nORDER BY user_id LIMIT 20"
 
-FACT_REVIEW_SQL = _with(FOOD_CTE, SURVIVING_CTE, TIPS_CTE) + """
+FACT_REVIEW_SQL = _with(FOOD_CTE, SURVIVING_CTE, FOOD_TIPS_CTE) + """
 SELECT * FROM stacked WHERE business_id IN (SELECT business_id FROM surviving)"""
 
-FACT_REVIEW_TEXT_CLEAN_SQL = _with(FOOD_CTE, SURVIVING_CTE, TIPS_CTE) + """
+FACT_REVIEW_TEXT_CLEAN_SQL = _with(FOOD_CTE, SURVIVING_CTE, FOOD_TIPS_CTE) + """
 SELECT review_id, user_id, business_id, cool, funny, useful, stars,
     replace(text, chr(10), '') AS text, "date", isTip
 FROM stacked WHERE business_id IN (SELECT business_id FROM surviving)"""

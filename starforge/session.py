@@ -14,6 +14,7 @@ executors. The library never falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's data."""
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, label: str, source_dir: str) -> str:
+    """The folder that keeps what job ``label`` makes from ``source_dir``.
+
+    It is the same in every session, so a later run replaces earlier tables
+    and a stream resumes. It lies under the setting ``starforge.target.dir``
+    or, if that is unset, under Spark's warehouse folder.
+    """
+    root = spark.conf.get("starforge.target.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starforge"
+    return f"{root.rstrip('/')}/{label}-{sha256(source_dir.rstrip('/').encode()).hexdigest()[:12]}"

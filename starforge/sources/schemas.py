@@ -90,13 +90,6 @@ TIP_RAW_SCHEMA = T.StructType([
 ])
 
 # The typed tip schema, in the column order of the CSV export.
-TIP_SCHEMA = T.StructType([
-    T.StructField("business_id", T.StringType()),
-    T.StructField("compliment_count", T.IntegerType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-])
 
 CHECKIN_SCHEMA = T.StructType([
     T.StructField("business_id", T.StringType()),

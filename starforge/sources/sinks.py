@@ -85,7 +85,7 @@ class JdbcTarget(TableTarget):
     ``url`` and ``properties`` (user, password, driver, ...) come from the
     caller; nothing is hard-coded. ``column_types`` maps columns to
     database types used when the table is created (for example
-    ``{"text": "VARCHAR(4000)"}``), and ``num_partitions`` caps the number
+    ``{"text": "TEXT"}``), and ``num_partitions`` caps the number
     of concurrent connections.
     """
 

@@ -24,7 +24,7 @@ keys it changed; ``latest_counts`` reads the newest value per key.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +55,10 @@ def read_file_stream(
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isFile():
+        folder, name = posixpath.split(path)
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.parquet(path)

@@ -36,6 +36,7 @@ def spark() -> SparkSession:
         .appName("starforge-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="starforge-warehouse-"))
         .config("spark.driver.memory", "8g")
     )
     for key, value in RECOMMENDED_CONF.items():
