@@ -18,6 +18,8 @@ from starforge.plans import prediction as pred
 from starforge.plans import quality as qa
 from starforge.plans import warehouse as wh
 from starforge.plans.cleaning import FACT_REVIEW_SCHEMA, food_businesses, food_review_rows, surviving_businesses
+from starforge.plans.fair_ratings import adjusted_ratings
+from starforge.plans.nearby import nearby_competition
 from starforge.session import lasting_dir
 from starforge.sources.schemas import INPUT_SCHEMAS
 from starforge.sources.sinks import ParquetTarget, conform_types
@@ -407,3 +409,24 @@ def review_star_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_open_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per food business: weekly open minutes parsed from its hours text."""
     return an.weekly_open_hours(read_input(spark, source_dir, "business"))
+
+
+def reviewer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year in which authors started and year since: how many still write."""
+    return an.reviewer_cohort_retention(_facts(_inputs(spark, source_dir)))
+
+
+def review_word_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per word in food-business reviews: reviews using it and their mean rating."""
+    return an.review_word_ratings(_facts(_inputs(spark, source_dir)))
+
+
+def nearby_food_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food business: other food businesses within ten kilometres."""
+    return nearby_competition(surviving_businesses(read_input(spark, source_dir, "business")))
+
+
+def reviewer_adjusted_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food business: its rating corrected for how harsh its reviewers are."""
+    reviews = _facts(_inputs(spark, source_dir)).where("NOT isTip AND stars IS NOT NULL AND user_id IS NOT NULL")
+    return adjusted_ratings(reviews)

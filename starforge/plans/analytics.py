@@ -484,3 +484,41 @@ def weekly_open_hours(business: DataFrame) -> DataFrame:
         sum(minutes[1:], minutes[0]).cast("long").alias("weekly_open_minutes"),
         sum(late[1:], late[0]).cast("int").alias("past_midnight_days"),
     )
+
+
+def reviewer_cohort_retention(facts: DataFrame) -> DataFrame:
+    """How many of the authors who started in one year write in each later year.
+
+    Columns: cohort_year, activity_year, n_cohort, n_active, share. Rows are
+    folded to one per author and year first, so an author with very many
+    reviews is a few rows when the first year is looked up.
+    """
+    active = (
+        facts.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+        .select("user_id", F.year("date").alias("activity_year"))
+        .distinct()
+    )
+    first_year = F.min("activity_year").over(Window.partitionBy("user_id"))
+    cohorts = (
+        active.withColumn("cohort_year", first_year)
+        .groupBy("cohort_year", "activity_year")
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    # Every author is active in the first year, so its count is the cohort's size.
+    n_cohort = F.max(F.when(F.col("cohort_year") == F.col("activity_year"), F.col("n_active")))
+    return cohorts.withColumn("n_cohort", n_cohort.over(Window.partitionBy("cohort_year"))).select(
+        "cohort_year", "activity_year", "n_cohort", "n_active", (F.col("n_active") / F.col("n_cohort")).alias("share")
+    )
+
+
+def review_word_ratings(facts: DataFrame) -> DataFrame:
+    """Per word of the reviews: how many reviews use it and their mean rating.
+
+    Words are unbroken runs of letters in lower case. Counts are folded in
+    each task before the shuffle, so a frequent word costs one row per task.
+    """
+    reviews = facts.where(_is_review() & F.col("stars").isNotNull() & F.col("text").isNotNull())
+    # Split before the case changes: lower case can turn one letter into a letter and a mark.
+    words = F.split(F.lower(F.regexp_replace("text", r"\P{L}+", " ")), " ")
+    used = reviews.select("stars", F.explode(F.array_distinct(words)).alias("word")).where(F.col("word") != "")
+    return used.groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))

@@ -244,3 +244,33 @@ def _weekly_open_hours_sql() -> str:
 
 
 WEEKLY_OPEN_HOURS_SQL = _weekly_open_hours_sql()
+
+REVIEWER_COHORT_RETENTION_SQL = _with(*_BASE) + """
+, active AS (
+    SELECT DISTINCT user_id, year("date") AS y FROM ffacts WHERE user_id IS NOT NULL AND "date" IS NOT NULL
+),
+firsts AS (SELECT user_id, min(y) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY cohort)
+SELECT CAST(cohort AS INTEGER) AS cohort_year, CAST(y AS INTEGER) AS activity_year,
+    any_value(n) AS n_cohort, count(*) AS n_active, count(*) / any_value(n) AS share
+FROM active JOIN firsts USING (user_id) JOIN sizes USING (cohort)
+GROUP BY cohort, y"""
+
+REVIEW_WORD_RATINGS_SQL = _with(*_BASE) + r"""
+, used AS (
+    SELECT stars, unnest(list_distinct(list_transform(regexp_extract_all(text, '\p{L}+'), lambda w: lower(w)))) AS word
+    FROM ffacts WHERE NOT isTip AND stars IS NOT NULL AND text IS NOT NULL
+)
+SELECT word, count(*) AS n_reviews, avg(stars) AS avg_stars FROM used GROUP BY word"""
+
+NEARBY_FOOD_COMPETITION_SQL = _with(FOOD_CTE, SURVIVING_CTE) + """
+, pairs AS (
+    SELECT a.business_id, b.stars, 2 * 6371 * asin(sqrt(least(1,
+        pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS km
+    FROM surviving a JOIN surviving b ON a.business_id <> b.business_id
+    WHERE isfinite(a.latitude) AND isfinite(a.longitude) AND isfinite(b.latitude) AND isfinite(b.longitude)
+)
+SELECT s.business_id, count(km) AS n_neighbours, min(km) AS nearest_km, avg(p.stars) AS avg_neighbour_stars
+FROM surviving s LEFT JOIN (SELECT * FROM pairs WHERE km <= 10) p USING (business_id)
+GROUP BY s.business_id"""

@@ -37,6 +37,9 @@ CASES = {
     "category_year_review_trend": (jobs.category_year_review_trend, sql.CATEGORY_YEAR_REVIEW_TREND_SQL),
     "price_range_rating": (jobs.price_range_rating, sql.PRICE_RANGE_RATING_SQL),
     "weekly_open_hours": (jobs.weekly_open_hours, sql.WEEKLY_OPEN_HOURS_SQL),
+    "reviewer_cohort_retention": (jobs.reviewer_cohort_retention, sql.REVIEWER_COHORT_RETENTION_SQL),
+    "review_word_ratings": (jobs.review_word_ratings, sql.REVIEW_WORD_RATINGS_SQL),
+    "nearby_food_competition": (jobs.nearby_food_competition, sql.NEARBY_FOOD_COMPETITION_SQL),
 }
 
 
