@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,25 @@ def warehouse_load(spark: SparkSession, inputs: RawInputs, target: TableTarget)
     return load_tables(spark, build_warehouse(inputs), target)
 
 
+def column_null_report(spark: SparkSession, target: TableTarget) -> DataFrame:
+    """Per column of each stored table: the table's rows and those where it is null.
+
+    Columns: table_name, column_name, n_rows, n_nulls. Each table is read once.
+    """
+    reports = []
+    for name in Warehouse.__dataclass_fields__:
+        table = target.read(spark, name)
+        counts = table.agg(F.count(F.lit(1)).alias("n_rows"), F.struct(*[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns]).alias("nulls"))
+        per_column = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col("nulls").getField(c).alias("n_nulls")) for c in table.columns
+        ])
+        reports.append(
+            counts.select("n_rows", F.explode(per_column).alias("c"))
+            .select(F.lit(name).alias("table_name"), "c.column_name", "n_rows", "c.n_nulls")
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """Row count and an order-independent content hash of a table.
 

@@ -151,15 +151,18 @@ def review_tip_union(review: DataFrame, tip: DataFrame) -> DataFrame:
     return stack_review_rows(typed_reviews(review), keyed_tips(tip))
 
 
+def monthly_checkins(checkin: DataFrame) -> DataFrame:
+    """Twelve monthly counts per business and check-in year (null for unparseable entries)."""
+    return dated_checkins(checkin).groupBy("business_id", "year").agg(*month_count_columns("month"))
+
+
 def checkin_years(checkin: DataFrame) -> DataFrame:
-    """Per business and check-in year (null for unparseable entries), keyed,
-    with the twelve monthly counts of its parseable entries.
+    """The monthly counts per business and check-in year, keyed.
 
     One aggregation yields both the year dimension and the monthly fact;
     ``year_id`` numbers rows 1..n by business_id, then year with null first.
     """
-    per_year = dated_checkins(checkin).groupBy("business_id", "year").agg(*month_count_columns("month"))
-    return with_ordered_key(per_year, ["business_id", "year"], "year_id")
+    return with_ordered_key(monthly_checkins(checkin), ["business_id", "year"], "year_id")
 
 
 def dim_business_year(years: DataFrame) -> DataFrame:

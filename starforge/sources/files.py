@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.plans.cleaning import typed_tip_fields
-from starforge.sources.schemas import TIP_RAW_SCHEMA
+from starforge.sources.schemas import BUSINESS_SCHEMA, CHECKIN_SCHEMA, TIP_RAW_SCHEMA
+from starforge.sources.tables import RawInputs
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -48,6 +49,21 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     return df
 
 
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the JSON objects of a folder of JSON lines into ``schema``, in one pass.
+
+    Fields that a line, or every line, leaves out are nulls of their declared
+    type, nested ones too; so are values of another type. Lines that are not
+    exactly one JSON object give no row.
+    """
+    # Read as a one-element list, a line with anything after its object is malformed.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col("value"), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"}
+    )
+    records = spark.read.text(path).select(F.when(F.size(listed) == 1, listed[0]).alias("record"))
+    return records.where(F.col("record").isNotNull()).select("record.*")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -77,6 +93,26 @@ def read_tip_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed_tip_fields(raw)
 
 
+def read_source_files(
+    spark: SparkSession, business_path: str, checkin_path: str, tip_path: str, reviewer: DataFrame, review: DataFrame
+) -> RawInputs:
+    """The inputs of a warehouse build from their exported formats.
+
+    Businesses and check-ins are JSON lines, tips CSV with a header;
+    ``reviewer`` and ``review`` are tables, such as those of
+    ``read_jdbc_table``. Tip fields stay text, as the build takes them;
+    empty ones are null.
+    """
+    tips = read_csv(spark, tip_path, TIP_RAW_SCHEMA, TIP_CSV_OPTIONS)
+    return RawInputs(
+        business=read_json_records(spark, business_path, BUSINESS_SCHEMA),
+        reviewer=reviewer,
+        review=review,
+        tip=tips.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in tips.columns]),
+        checkin=read_json_records(spark, checkin_path, CHECKIN_SCHEMA),
+    )
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

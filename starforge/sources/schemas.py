@@ -89,8 +89,6 @@ TIP_RAW_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
 ])
 
-# The typed tip schema, in the column order of the CSV export.
-
 CHECKIN_SCHEMA = T.StructType([
     T.StructField("business_id", T.StringType()),
     T.StructField("date", T.StringType()),

@@ -51,6 +51,10 @@ class TableTarget:
         """Replace table ``name`` with the rows of ``df``; return the rows written."""
         raise NotImplementedError
 
+    def append(self, df: DataFrame, name: str) -> int:
+        """Add the rows of ``df`` to table ``name``; return the rows written."""
+        raise NotImplementedError
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         raise NotImplementedError
 
@@ -74,6 +78,9 @@ class ParquetTarget(TableTarget):
     def overwrite(self, df: DataFrame, name: str) -> int:
         return _observed_write(df, lambda d: d.write.mode("overwrite").parquet(self.path(name)))
 
+    def append(self, df: DataFrame, name: str) -> int:
+        return _observed_write(df, lambda d: d.write.mode("append").parquet(self.path(name)))
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 
@@ -111,5 +118,9 @@ class JdbcTarget(TableTarget):
         opts = self.write_options(name)
         return _observed_write(df, lambda d: d.write.format("jdbc").options(**opts).mode("overwrite").save())
 
+    def append(self, df: DataFrame, name: str) -> int:
+        opts = self.write_options(name)
+        return _observed_write(df, lambda d: d.write.format("jdbc").options(**opts).mode("append").save())
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.format("jdbc").options(url=self.url, dbtable=self.table(name), **self.properties).load()
