@@ -11,15 +11,17 @@ arrival order) and keeps a table current:
 
 Exactly once, across stops and restarts: the stream's checkpoint folder
 records which files each micro-batch read (and, for counts, the running
-state). Every micro-batch writes its rows into its own folder
-``<output>/batch_id=<n>``, replacing that folder, so a batch replayed after
-a failure overwrites its earlier partial output instead of adding to it.
+state). Every micro-batch writes its rows into a folder of its own number,
+replacing that folder, so a batch replayed after a failure overwrites its
+earlier partial output instead of adding to it.
 
 Counting jobs run without a watermark: rows arriving late, even by years,
 still update their day or month. Their state holds one row per key (a day,
 or a business and month), so it grows with the calendar and the number of
 businesses, not with the number of rows. Each micro-batch writes only the
-keys it changed; ``latest_counts`` reads the newest value per key.
+keys it changed; ``latest_counts`` reads the newest value per key. Changes are
+folded into one table every ``COMPACT_EVERY`` micro-batches, so what is stored
+and read grows with the keys, not with the age of the stream.
 """
 
 from __future__ import annotations
@@ -44,6 +46,9 @@ from starforge.sources.schemas import CHECKIN_SCHEMA, REVIEW_SCHEMA, TIP_RAW_SCH
 
 BATCH_COLUMN = "batch_id"
 
+# Micro-batches between two foldings of a count table's changes.
+COMPACT_EVERY = 16
+
 
 def read_file_stream(
     spark: SparkSession,
@@ -72,6 +77,40 @@ def _batch_writer(output: str, transform):
     return write
 
 
+def _count_writer(output: str, keys: list[str], schema: T.StructType):
+    """Keep a count table in ``slot=<n>`` folders whose number is fixed.
+
+    Changes go round twice ``COMPACT_EVERY`` folders. Every ``COMPACT_EVERY``
+    batches the current counts replace the older of two further folders. A
+    change is overwritten only long after it was folded in, so a batch that is
+    replayed, folding included, still finds everything it needs.
+    """
+    every, root = COMPACT_EVERY, output.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % every == 0:
+            slot = 2 * every + batch_id // every % 2
+            kept = _stored_changes(batch.sparkSession, root, schema).where(F.col("slot") != slot)
+            _newest(kept, keys, schema).write.mode("overwrite").parquet(f"{root}/slot={slot}")
+        changes = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        changes.write.mode("overwrite").parquet(f"{root}/slot={batch_id % (2 * every)}")
+
+    return write
+
+
+def _stored_changes(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    extra = [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("slot", T.IntegerType())]
+    return spark.read.schema(T.StructType([*schema.fields, *extra])).parquet(output)
+
+
+def _newest(changes: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The counts of the newest batch per key, with that batch's number."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
+    newest = changes.groupBy(*keys).agg(latest, F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], BATCH_COLUMN)
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -140,7 +179,7 @@ def start_checkin_month_stream(
     counts = entries.groupBy("business_id", "year", "month").agg(F.count(F.lit(1)).alias("n_checkins"))
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output, lambda batch, _: batch))
+        .foreachBatch(_count_writer(output, ["business_id", "year", "month"], CHECKIN_COUNT_SCHEMA))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=available_now)
         .start()
@@ -166,7 +205,7 @@ def start_daily_review_stream(
     )
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output, lambda batch, _: batch))
+        .foreachBatch(_count_writer(output, ["date"], DAILY_REVIEW_SCHEMA))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=available_now)
         .start()
@@ -186,11 +225,7 @@ def latest_counts(spark: SparkSession, output: str, keys: list[str], schema: T.S
     Every batch wrote the full new count of each key it changed, so the
     value of the newest batch per key is current.
     """
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    changes = spark.read.schema(full).parquet(output)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return _newest(_stored_changes(spark, output, schema), keys, schema).drop(BATCH_COLUMN)
 
 
 CHECKIN_COUNT_SCHEMA = T.StructType([

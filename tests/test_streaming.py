@@ -44,6 +44,19 @@ def test_daily_counts_survive_restart(spark, sf_dir, work_dir):
     assert_matches_sql(result, duckdb_connection(sf_dir), DAILY_REVIEW_COUNTS_SQL)
 
 
+def test_old_changes_are_folded_together(spark, sf_dir, work_dir, monkeypatch):
+    monkeypatch.setattr(inc, "COMPACT_EVERY", 2)
+    source = os.path.join(work_dir, "source")
+    os.makedirs(source)
+    out, ckpt = os.path.join(work_dir, "out"), os.path.join(work_dir, "ckpt")
+    for chunks in (range(0, 5), range(5, 11)):
+        _write_chunks(table_path(sf_dir, "review"), source, chunks, 11)
+        inc.start_daily_review_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    assert len([name for name in os.listdir(out) if name.startswith("slot=")]) == 6
+    result = inc.latest_counts(spark, out, ["date"], inc.DAILY_REVIEW_SCHEMA)
+    assert_matches_sql(result, duckdb_connection(sf_dir), DAILY_REVIEW_COUNTS_SQL)
+
+
 def test_checkin_counts_survive_restart(spark, sf_dir, work_dir):
     source = os.path.join(work_dir, "source")
     os.makedirs(source)
