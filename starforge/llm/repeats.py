@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from starforge.llm.batches import column, slices
-from starforge.llm.components import saved
+from starforge.llm.components import briefly_saved, saved
 from starforge.llm.rolling import BASES, RunningHash
 
 PART = 1 << 20  # windows of a text hashed at once
@@ -102,10 +102,10 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(1).take(owner), *values], fields)
 
     text = column(text_col).cast("binary").alias("text")
-    marks = saved(keyed.select(*KEY, text).mapInArrow(mark, schema), "passages")
-    # Counts are saved before they are joined, so that Spark can split the joins at very frequent anchors.
-    often = saved(marks.groupBy("anchor").count().where("count > 1").select("anchor"), "passages")
-    marks = saved(marks.join(often, "anchor", "left_semi"), "passages")
+    with briefly_saved(keyed.select(*KEY, text).mapInArrow(mark, schema), "passages") as every:
+        # Counts are saved before they are joined, so that Spark can split the joins at very frequent anchors.
+        often = saved(every.groupBy("anchor").count().where("count > 1").select("anchor"), "passages")
+        marks = saved(every.join(often, "anchor", "left_semi"), "passages")
     kinds = marks.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(KEY[0]).alias(KEY[0]), *(F.min_by(c, KEY[0]).alias(c) for c in (KEY[1], "start", "size", "at"))
     )
@@ -150,7 +150,9 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
     same = ["anchor", "at", "window"]
     often = windows.groupBy(same).count().where("count > 1").select(same)
     found = windows.where("n = 1").join(often, same, "left_semi").select(*KEY, "start", (F.col("start") + length).alias("end"))
-    return spans.unionByName(found).groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.unionByName(found).groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # Saved, so that Spark can drop the shuffled texts before they are shuffled once more to be cut.
+    return saved(spans, "passages")
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
