@@ -90,30 +90,45 @@ def shared_windows(pieces: list[bytes], at: np.ndarray, length: int) -> tuple[np
 
 def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
     """The key columns and ``spans``, byte ranges of repeated windows, of every text with any."""
-    fields = [*KEY, "anchor", "content", "start", "size", "at"]
-    schema = f"{KEY[0]} long, {KEY[1]} int, anchor long, content long, start long, size long, at long"
+    place = f"{KEY[0]}: long, {KEY[1]}: int, start: long"
+    schema = f"{KEY[0]} long, {KEY[1]} int, start long, anchor long, content long, size long, at long, n long, more array<struct<{place}>>"
+    fields = [*KEY, "start", "anchor", "content", "size", "at", "n", "more"]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each different piece of a slice, so a very frequent one is few rows."""
         for batch in batches:
             for part in slices(batch, 2):
                 found = [_pieces(np.frombuffer(t.as_buffer() if t.is_valid else b"", np.uint8), length) for t in part.column(2)]
-                owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                values = [pa.array(np.concatenate(x)) for x in zip(*found)]
-                yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(1).take(owner), *values], fields)
+                anchor, content, start, size, at = map(np.concatenate, zip(*found))
+                owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                order = np.lexsort((content, anchor))
+                new = np.append(True, (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0))[: len(order)]
+                first, others = order[new], order[~new]
+                n = np.diff(np.append(np.flatnonzero(new), len(order)))
+
+                def places(rows: np.ndarray) -> list[pa.Array]:
+                    texts = pa.array(owner[rows])
+                    return [part.column(0).take(texts), part.column(1).take(texts), pa.array(start[rows])]
+
+                ends = pa.array(np.append(0, np.cumsum(n - 1)), pa.int32())
+                more = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(places(others), fields[:3]))
+                values = [pa.array(x) for x in (anchor[first], content[first], size[first], at[first], n)]
+                yield pa.RecordBatch.from_arrays([*places(first), *values, more], fields)
 
     text = column(text_col).cast("binary").alias("text")
     with briefly_saved(keyed.select(*KEY, text).mapInArrow(mark, schema), "passages") as every:
         # Counts are saved before they are joined, so that Spark can split the joins at very frequent anchors.
-        often = saved(every.groupBy("anchor").count().where("count > 1").select("anchor"), "passages")
+        often = saved(every.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "passages")
         marks = saved(every.join(often, "anchor", "left_semi"), "passages")
     kinds = marks.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(KEY[0]).alias(KEY[0]), *(F.min_by(c, KEY[0]).alias(c) for c in (KEY[1], "start", "size", "at"))
+        F.sum("n").alias("n"), F.min(KEY[0]).alias(KEY[0]), *(F.min_by(c, KEY[0]).alias(c) for c in (KEY[1], "start", "size", "at"))
     )
     kinds = saved(kinds, "passages")
     several = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "passages")
 
     whole = marks.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    spans = whole.select(*KEY, "start", (F.col("start") + F.col("size")).alias("end"))
+    places = F.concat(F.array(F.struct(*KEY, "start")), "more")
+    spans = whole.select("size", F.inline(places)).select(*KEY, "start", (F.col("start") + F.col("size")).alias("end"))
 
     piece = F.substring("text", (F.col("start") + 1).cast("int"), F.col("size").cast("int")).alias("piece")
     texts = kinds.join(several, "anchor").join(keyed.select(*KEY, text), KEY).select(*KEY, "anchor", "start", "at", "n", "kinds", piece)
