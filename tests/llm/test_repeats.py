@@ -61,3 +61,9 @@ def test_document_table(spark, sf_dir):
     rows = sorted(cut_repeats(docs).collect())
     expected = plain_cut([r.text for r in sorted(docs.collect())], 200)
     assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == expected
+
+
+def test_texts_without_passages(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "short")], "doc_id long, text string")
+    rows = sorted(cut_repeats(docs, length=40).collect())
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == [(0, 0, 0, b""), (0, 0, 0, b""), (5, 0, 0, b"short")]
