@@ -1,11 +1,13 @@
 """License notices in texts, found by an exact set-similarity join.
 
-Lines of the documents are joined to known notices. A line matches if it
-holds at least the threshold's share of a notice's different words. Words are
-ordered by how many documents hold them, rarest first. A matching line must
-then share one of a notice's first few words (its prefix), be long enough, and
-have enough words left behind the shared one; only lines that pass are
-compared in full. All of it is built-in column functions.
+Blocks of the documents are joined to known notices. Blocks are the lines, and
+overlapping runs of words that go on over line breaks, since notices are mostly
+wrapped. A block matches if it holds at least the threshold's share of a
+notice's different words. Words are ordered by how many documents hold them,
+rarest first. A matching block must then share one of a notice's first few
+words (its prefix), be long enough, and have enough words left behind the
+shared one; only blocks that pass are compared in full. All of it is built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ NOTICES = (
     ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license"),
 )
 
+# Any so many words in a row lie inside one block: the longest notice and a third more, for words put between.
+RUN = 4 * max(len(text.split()) for _, text in NOTICES) // 3
+
 
 def words_in_a_row(text: Column) -> Column:
     """The words of a text in lower case with one space between them.
@@ -40,6 +45,13 @@ def words_in_a_row(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
+def _blocks(text: Column, row: Column) -> Column:
+    """The lines of a text, and runs of twice ``RUN`` words, one from every ``RUN``-th word on."""
+    parts = F.regexp_extract_all(row, F.lit(f"(?:[^ ]++ ?){{1,{RUN}}}"), F.lit(0))
+    runs = F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda part, after: F.concat_ws("", part, after))
+    return F.concat(F.split(text, "\n"), runs)
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -58,7 +70,7 @@ def _phrase_places(row: Column, phrase: str) -> tuple[Column, Column, Column]:
 
 
 def _match_notices(rows: DataFrame, threshold: float) -> DataFrame:
-    """``key``, ``labels`` and ``containment`` of the texts with a matching line."""
+    """``key``, ``labels`` and ``containment`` of the texts with a matching block."""
     spark = rows.sparkSession
     notices = [(label, sorted(set(text.split()))) for label, text in NOTICES]
     vocabulary = F.array(*map(F.lit, sorted({w for _, words in notices for w in words})))
@@ -73,12 +85,12 @@ def _match_notices(rows: DataFrame, threshold: float) -> DataFrame:
         F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"), F.lit(need).alias("need")) for label, words, need in ordered
     ])
     first_words = F.array(*[F.lit(w) for w in sorted({w for _, _, w in prefixes})])
-    lines = (
+    blocks = (
         rows.where(F.arrays_overlap(F.split("row", " "), first_words))
-        .select("key", F.explode(F.split("text", "\n")).alias("line"))
-        .select("key", F.array_intersect(F.array(*map(F.lit, rank)), F.split(words_in_a_row(F.col("line")), " ")).alias("words"))
+        .select("key", F.explode(_blocks(F.col("text"), F.col("row"))).alias("block"))
+        .select("key", F.array_intersect(F.array(*map(F.lit, rank)), F.split(words_in_a_row(F.col("block")), " ")).alias("words"))
     )
-    probes = lines.select("key", "words", F.explode(F.array_intersect("words", first_words)).alias("word"))
+    probes = blocks.select("key", "words", F.explode(F.array_intersect("words", first_words)).alias("word"))
     notice = F.element_at(known, F.col("notice") + 1)
     left = F.least(F.size(notice["words"]) - F.col("place"), F.size("words") - F.array_position("words", F.col("word")) + 1)
     before = F.size(F.array_intersect(F.slice(notice["words"], F.lit(1), F.col("place")), F.col("words")))
@@ -98,7 +110,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id
     ``PHRASES``), ``first_word`` and ``last_word`` (the smallest and largest
     place, words counted from 0, else null), ``base_labels`` (labels of the
     phrases), ``labels`` (those and the labels of notices of which one line
-    holds ``threshold`` of the words) and ``score`` (1 with a phrase, else the
+    or run of words holds ``threshold`` of the words) and ``score`` (1 with a phrase, else the
     largest share of a matching notice, or 0). Labels are sorted and joined by
     commas. A null or empty text has no words; repeated rows are kept.
     """

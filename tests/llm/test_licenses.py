@@ -1,11 +1,12 @@
-"""License scans against plain loops over words and lines."""
+"""License scans against plain loops over words, lines and runs of words."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from textwrap import fill
 
-from starforge.llm.licenses import NOTICES, PHRASES, scan_licenses
+from starforge.llm.licenses import NOTICES, PHRASES, RUN, scan_licenses
 
 
 def plain_scan(text: str | None) -> tuple:
@@ -17,8 +18,8 @@ def plain_scan(text: str | None) -> tuple:
         (i, label) for phrase, label in PHRASES.items() for i in range(len(found)) if found[i : i + len(phrase.split())] == phrase.split()
     ]
     base = {label for _, label in places}
-    lines = [set(words(line)) for line in (text or "").split("\n")]
-    more = {label for label, notice in NOTICES if any(10 * len(set(notice.split()) & line) >= 9 * len(set(notice.split())) for line in lines)}
+    blocks = [set(words(line)) for line in (text or "").split("\n")] + [set(found[i : i + 2 * RUN]) for i in range(0, len(found), RUN)]
+    more = {label for label, notice in NOTICES if any(10 * len(set(notice.split()) & block) >= 9 * len(set(notice.split())) for block in blocks)}
     starts = [i for i, _ in places]
     return len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | more))
 
@@ -40,5 +41,19 @@ def test_odd_texts(spark):
     compare(spark.createDataFrame(rows, "doc_id long, text string, n_words int"))
 
 
+def test_wrapped_notices(spark):
+    """Notices wrapped at 80 columns or less, at any place of a text and behind comment marks, count like unwrapped ones."""
+    rows = []
+    for label, notice in NOTICES:
+        for before in range(0, 2 * RUN + 8, 3):
+            text = "filler " * before + notice + " filler" * 50
+            rows += [(label, text), (label, fill(text, 80)), (label, fill(text, 30, initial_indent="# ", subsequent_indent="# ").replace("\n", "\n#\n"))]
+    # The usual header of a program's source file.
+    rows.append(("gpl-3", "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or"))
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    compare(docs)
+    assert all(r.labels == r.doc_id and r.score >= 0.9 for r in scan_licenses(docs).collect())
+
+
 def test_document_table(spark, sf_dir):
     compare(spark.read.parquet(f"{sf_dir}/documents.parquet"))
