@@ -4,7 +4,8 @@ Items and documents become sets of word shingles. Documents are cut into
 windows, one series for each size class of the items, so that a short item
 fills a fair part of some window however long the document is. An item and a
 window are compared when they share one of their smallest hashes (MinHash).
-Each candidate is then verified by the exact share of the item's shingles
+Items of a few shingles would fill too little of any window; they are compared
+with the documents that share one of their shingles. Each candidate is then verified by the exact share of the item's shingles
 that the document holds.
 """
 
@@ -22,6 +23,7 @@ from starforge.llm.components import saved
 from starforge.llm.rolling import RunningHash, scramble
 
 HASHES = 32
+EXACT = 0  # size class of the items that are looked up by their shingles' own hashes
 FILTER_SLOTS = 1 << 22  # bounds what every task receives about the items
 _TURNS = scramble(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -51,8 +53,8 @@ class Shingles:
 
 
 def _size_class(shingles: int) -> int:
-    """The power of two, 3 at least, that an item's shingles do not exceed."""
-    return max(3, (shingles - 1).bit_length())
+    """The power of two that an item's shingles do not exceed, or ``EXACT`` for up to four."""
+    return (shingles - 1).bit_length() if shingles > 4 else EXACT
 
 
 def _minima(hashes: np.ndarray, size_class: int) -> np.ndarray:
@@ -93,7 +95,8 @@ def _describe_items(items: DataFrame, words: int, id_col: str, text_col: str) ->
                 if len(found.hashes):
                     different = np.unique(found.hashes)
                     size_class = _size_class(len(different))
-                    signs = _signatures(np.array([(different * t).min() for t in _TURNS])[:, None], size_class)
+                    least = np.array([(different * t).min() for t in _TURNS])[:, None]
+                    signs = different if size_class == EXACT else _signatures(least, size_class)
                     rows.append((item, key, found.words(np.arange(len(found.hashes))), size_class, signs.view(np.int64).tolist(), _slots(different).tolist()))
             kinds = [batch.column(0).type, pa.int64(), pa.list_(pa.string()), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             columns = list(zip(*rows)) if rows else [[]] * len(names)
@@ -121,7 +124,8 @@ def find_items(
     that are null or have fewer than ``words`` words have no shingles: such
     items are never found. An item whose words stand in one place of the
     document is missed with a probability of about one in ten thousand at
-    containment 0.8, and far less in a verbatim copy.
+    containment 0.8, and far less in a verbatim copy; one of up to four shingles
+    is never missed.
     """
     known = saved(_describe_items(items, words, item_col, item_text_col), "items")
     classes = [row.size_class for row in known.select("size_class").distinct().collect()]
@@ -146,7 +150,7 @@ def find_items(
                     known_here = np.flatnonzero(in_items[_slots(found.hashes)])
                     if not len(known_here):
                         continue
-                    signs = np.concatenate([_signatures(_minima(found.hashes, c), c) for c in classes])
+                    signs = np.concatenate([found.hashes[known_here] if c == EXACT else _signatures(_minima(found.hashes, c), c) for c in classes])
                     signs = np.unique(signs[in_signatures[_slots(signs)]])
                     if len(signs):
                         rows.append(i)

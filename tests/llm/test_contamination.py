@@ -51,6 +51,18 @@ def test_planted_items_in_long_texts(spark):
     assert all(r.containment >= 0.8 for r in found)
 
 
+def test_every_copy_of_the_shortest_items_is_found(spark):
+    """Made-up words; items of one to five shingles open, close or stand inside many texts."""
+    draw = random.Random(7)
+    items = [(i, " ".join(f"item{i}word{j}" for j in range(5 + i % 5))) for i in range(500)]
+    docs = []
+    for i in range(1500):
+        before, after = ([f"w{draw.randrange(10**6)}" for _ in range(size)] for size in ((0, 60), (60, 0), (30, 30))[i % 3])
+        docs.append((i, " ".join([*before, items[i % 500][1], *after])))
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.document, r.item) for r in found} == plain_search(docs, items) and len(found) == len(docs)
+
+
 def test_document_table(spark, sf_dir):
     docs, items = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     expected = plain_search([(r.doc_id, r.text) for r in docs.collect()], [(r.item_id, r.text) for r in items.collect()])
