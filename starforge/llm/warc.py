@@ -28,13 +28,13 @@ _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 
-def _headers(head: bytes) -> dict[str, str]:
-    """Header fields by name as written; a folded line continues the one before."""
+def _headers(head: bytes) -> list[tuple[str, str]]:
+    """Names, as written, and values of all header fields in their order; a folded line continues the one before."""
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines()
-    return {name.strip(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+    return [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
 
 
-def _split(data: bytes) -> tuple[str, dict[str, str], bytes]:
+def _split(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """First line, header fields and body."""
     head, _, body = data.partition(b"\r\n\r\n")
     first, _, rest = head.partition(b"\r\n")
@@ -87,12 +87,13 @@ def derive(response: bytes | None) -> list[tuple]:
     ``invalid``, with nulls.
     """
     try:
-        version, source, block = _split(response or b"")
+        version, fields, block = _split(response or b"")
+        source = dict(fields)
         if not version.startswith("WARC/") or source.get("WARC-Type") != "response":
             raise ValueError("not a response record")
         block = block[: int(source["Content-Length"])]
         status, written, sent = _split(block)
-        headers = {name.lower(): value for name, value in written.items()}
+        headers = {name.lower(): value for name, value in written}
         body, digest = _body(headers, sent), source.get("WARC-Payload-Digest") or _digest(sent)
         charset = _CHARSET.search(headers.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
         try:
@@ -101,7 +102,7 @@ def derive(response: bytes | None) -> list[tuple]:
             html = body.decode("utf-8", "replace")
         text = page_text(html)
         facts = {"http-status": status, "payload-digest": digest, "payload-bytes": len(body), "text-characters": len(text)}
-        lines = [f"{k}: {v}" for k, v in facts.items()] + [f"http-header-{k}: {v}" for k, v in written.items()]
+        lines = [f"{k}: {v}" for k, v in facts.items()] + [f"http-header-{k}: {v}" for k, v in written]
         shared = source["WARC-Record-ID"], source.get("WARC-Target-URI"), digest
         rows = []
         for kind, content_type, content, shown in (

@@ -28,6 +28,12 @@ def test_records_refer_to_their_source():
     assert body[:size].decode() == conversion[6] == page_text(HTML) and body[size:] == b"\r\n\r\n"
 
 
+def test_repeated_header_fields_are_all_kept():
+    metadata = derive(response(HTML.encode(), "Set-Cookie: a=1", "Via: x", "Set-Cookie: b=2", "set-cookie: c=3"))[0][7]
+    fields = [line for line in metadata.decode().split("\r\n") if line.lower().startswith(("http-header-set-cookie", "http-header-via"))]
+    assert fields == ["http-header-Set-Cookie: a=1", "http-header-Via: x", "http-header-Set-Cookie: b=2", "http-header-set-cookie: c=3"]
+
+
 def test_encoded_bodies_give_the_same_text():
     packed, data = gzip.compress(HTML.encode()), HTML.encode()
     chunks = b"%x\r\n%s\r\n%x;a=b\r\n%s\r\n0\r\n\r\n" % (20, data[:20], len(data) - 20, data[20:])
