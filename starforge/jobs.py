@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starforge.plans import analytics as an
 from starforge.plans import estimates as est
 from starforge.plans import loads as ld
+from starforge.plans import market as mk
 from starforge.plans import prediction as pred
 from starforge.plans import quality as qa
 from starforge.plans import warehouse as wh
@@ -24,6 +25,7 @@ from starforge.session import lasting_dir
 from starforge.sources.schemas import INPUT_SCHEMAS
 from starforge.sources.sinks import ParquetTarget, conform_types
 from starforge.sources.tables import RawInputs, read_input, table_path
+from starforge.streaming import busy_periods as busy
 from starforge.streaming import incremental as inc
 
 
@@ -381,6 +383,16 @@ def stream_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFram
     return inc.latest_counts(spark, f"{work}/counts", ["date"], inc.DAILY_REVIEW_SCHEMA)
 
 
+def stream_busy_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group each business's check-ins into runs with gaps under two hours, from
+    the check-in table read as a stream; returns the runs once it is consumed."""
+    work = lasting_dir(spark, "stream-busy-periods", source_dir)
+    busy.start_busy_period_stream(
+        spark, table_path(source_dir, "checkin"), output=f"{work}/periods", checkpoint=f"{work}/checkpoint"
+    )
+    return busy.busy_periods(spark, f"{work}/periods")
+
+
 # Estimates -------------------------------------------------------------------
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -430,3 +442,24 @@ def reviewer_adjusted_ratings(spark: SparkSession, source_dir: str) -> DataFrame
     """Per food business: its rating corrected for how harsh its reviewers are."""
     reviews = _facts(_inputs(spark, source_dir)).where("NOT isTip AND stars IS NOT NULL AND user_id IS NOT NULL")
     return adjusted_ratings(reviews)
+
+
+def most_open_at_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city and weekday: the most food businesses open together, and when first."""
+    return mk.most_open_at_once(surviving_businesses(read_input(spark, source_dir, "business")))
+
+
+def rating_turning_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food business: the month after which its ratings changed most."""
+    return mk.rating_turning_points(_facts(_inputs(spark, source_dir)))
+
+
+def category_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of three or more categories that food businesses often carry together."""
+    return mk.category_bundles(food_businesses(read_input(spark, source_dir, "business")))
+
+
+def review_volume_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review volume by state, city and year, with all subtotals in one table."""
+    raw = _inputs(spark, source_dir)
+    return mk.review_volume_cube(_facts(raw), surviving_businesses(raw.business))
