@@ -30,6 +30,7 @@ ordering covers all columns (or a unique key); the caller chooses the order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,3 +85,17 @@ def with_ordered_key(
         key_col, F.col(key_col) + F.col(_OFFSET) + F.lit(1)
     )
     return numbered.select(*df.columns, key_col)
+
+
+def with_group_rank(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], rank_col: str) -> DataFrame:
+    """Add ``rank_col``: a bigint numbering the rows 1..n within each group, nulls being one group.
+
+    All rows are numbered in order of group and ``order_by``, and each group's
+    first number is taken off. So a group that holds much of the table is
+    numbered by many tasks.
+    """
+    numbered = with_ordered_key(df, [*group_by, *order_by], rank_col)
+    firsts = numbered.groupBy(*[F.col(c).alias(f"__of_{c}") for c in group_by]).agg(F.min(rank_col).alias(_OFFSET))
+    same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in group_by]
+    ranked = numbered.join(firsts, reduce(lambda a, b: a & b, same))
+    return ranked.withColumn(rank_col, F.col(rank_col) - F.col(_OFFSET) + 1).select(*df.columns, rank_col)

@@ -19,7 +19,8 @@ EARTH_RADIUS_KM = 6371.0
 POSITION = ("latitude", "longitude")
 
 
-def _is_finite(c: str) -> Column:
+def is_finite(c: str) -> Column:
+    """True where a number is neither null nor NaN nor infinite."""
     return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < float("inf"))
 
 
@@ -48,7 +49,7 @@ def nearby_competition(businesses: DataFrame, within_km: float = 10.0) -> DataFr
     no neighbours and is nobody's neighbour.
     """
     places = (
-        businesses.where(_is_finite("latitude") & _is_finite("longitude"))
+        businesses.where(is_finite("latitude") & is_finite("longitude"))
         .groupBy(*POSITION)
         .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"))
         .select("*", *_cube(within_km))
