@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.dimensions import restrict_to
 from starforge.plans import analytics as an
 from starforge.plans import estimates as est
 from starforge.plans import loads as ld
@@ -21,6 +22,7 @@ from starforge.plans import warehouse as wh
 from starforge.plans.cleaning import FACT_REVIEW_SCHEMA, food_businesses, food_review_rows, surviving_businesses
 from starforge.plans.fair_ratings import adjusted_ratings
 from starforge.plans.nearby import nearby_competition
+from starforge.plans.recommendations import recommend
 from starforge.session import lasting_dir
 from starforge.sources.schemas import INPUT_SCHEMAS
 from starforge.sources.sinks import ParquetTarget, conform_types
@@ -463,3 +465,17 @@ def review_volume_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review volume by state, city and year, with all subtotals in one table."""
     raw = _inputs(spark, source_dir)
     return mk.review_volume_cube(_facts(raw), surviving_businesses(raw.business))
+
+
+def food_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated ratings of food businesses by known reviewers, repeated reviews once."""
+    reviews = spark.read.schema(INPUT_SCHEMAS["review"]).parquet(table_path(source_dir, "rated_review"))
+    dated = reviews.where("user_id IS NOT NULL AND stars IS NOT NULL AND date IS NOT NULL")
+    businesses = surviving_businesses(read_input(spark, source_dir, "business"))
+    rows = dated.select("review_id", "user_id", "business_id", "stars", "date").dropDuplicates(["review_id"])
+    return restrict_to(rows, businesses, ["business_id"])
+
+
+def food_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten food businesses for each reviewer to try, learned from the ratings before 2024."""
+    return recommend(food_ratings(spark, source_dir).where("date < DATE'2024-01-01'"))
