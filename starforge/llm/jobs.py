@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.codec import decode_documents, encode_documents
+from starforge.llm.components import saved
 from starforge.llm.contamination import find_items
 from starforge.llm.language import identify_languages, train_language_model
 from starforge.llm.licenses import scan_licenses
 from starforge.llm.quality import judge
 from starforge.llm.repeats import cut_repeats
+from starforge.llm.shards import shard_documents
 from starforge.llm.simhash import group_near_copies
 from starforge.llm.token_counts import count_tokens
 from starforge.llm.token_files import read_token_files, write_token_files
+from starforge.llm.vector_codes import codebook_digest, encode_vectors
 from starforge.session import new_work_dir
 from starforge.sources.tables import table_path
 
@@ -105,3 +108,22 @@ def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     return scan_licenses(documents(spark, source_dir))
+
+
+def vector_code_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The code of every embedding, how far it is off, and that summed over its label."""
+    coded, books = encode_vectors(spark.read.parquet(table_path(source_dir, "embeddings")))
+    rows = saved(coded.select("row.vec_id", "row.label", "code", "error"), "vector-codes")
+    # One row for each label: a label that very many rows share is summed before the join.
+    sums = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    joined = rows.join(sums, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def shard_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard and place of every document, in sixteen shards of nearly equal bytes."""
+    text = F.col("document.text")
+    return shard_documents(documents(spark, source_dir), shards=16).select(
+        "document.doc_id", "size", F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
