@@ -134,15 +134,21 @@ def boundaries(text: str, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(states.T.ravel()[:n] >= 128)
 
 
-def split(texts: list[str]) -> tuple[list[bytes], list[int]]:
-    """The pre-tokens of all texts in order as UTF-8, and where each text's end."""
+def locate(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All texts as UTF-8, the byte offsets where their pre-tokens begin, and how many come up to each text's end."""
     joined = "".join(texts)
     ends = np.cumsum([len(t) for t in texts])
     cuts = boundaries(joined, np.concatenate(([0], ends[:-1])))
-    last = np.searchsorted(cuts, ends).tolist()
+    last = np.searchsorted(cuts, ends)
     data = joined.encode()
     if len(data) > len(joined):  # from code points to bytes
         leads = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
         cuts = leads[cuts]
+    return data, cuts, last
+
+
+def split(texts: list[str]) -> tuple[list[bytes], list[int]]:
+    """The pre-tokens of all texts in order as UTF-8, and where each text's end."""
+    data, cuts, last = locate(texts)
     cuts = [*cuts.tolist(), len(data)]
-    return [data[a:b] for a, b in zip(cuts, cuts[1:])], last
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])], last.tolist()

@@ -23,12 +23,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from starforge.llm.batches import column, slices
-from starforge.llm.merging import merger_from_json
-from starforge.llm.pretokens import split
+from starforge.llm.merging import Merger, merger_from_json
+from starforge.llm.pretokens import locate
 
 SHARD_BYTES = 4_000_000
 
 
+def _different_words(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each different word, and which of them every word is.
+
+    ``starts`` says where words begin. They are told apart by array hashes, and
+    then compared byte by byte with the word they were taken for.
+    """
+    lengths = np.diff(starts, append=len(raw))
+    place = np.arange(len(raw)) - np.repeat(starts, lengths)
+    powers = np.multiply.accumulate(np.full(lengths.max(), 0x9E3779B97F4A7C15, np.uint64))
+    hashes = np.add.reduceat((raw + np.uint64(1)) * powers[place], starts)
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    same = first[which]
+    if (lengths[same] == lengths).all() and (raw[np.repeat(starts[same], lengths) + place] == raw).all():
+        return first, which
+    return np.arange(len(starts)), np.arange(len(starts))
+
+
+def _encode_words(data: bytes, starts: np.ndarray, merger: Merger) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in a row, and how many come before each word and in all."""
+    if not len(starts):
+        return np.empty(0, np.uint32), np.zeros(1, np.int64)
+    first, which = _different_words(np.frombuffer(data, np.uint8), starts)
+    ends = np.append(starts[1:], len(data))
+    known = merger.encode_all([data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    counts = sizes[which]
+    before = np.concatenate(([0], np.cumsum(counts)))
+    shift = (np.cumsum(sizes) - sizes)[which] - before[:-1]
+    return np.frombuffer(b"".join(known), np.uint32)[np.arange(before[-1]) + np.repeat(shift, counts)], before
+
+
 def encode_texts(texts: list[str], tokenizer: bytes) -> list[bytes]:
     """Ids of each text by a byte-level ``tokenizer.json``, as unsigned 32-bit integers.
 
@@ -40,11 +71,12 @@ def encode_texts(texts: list[str], tokenizer: bytes) -> list[bytes]:
         cut = regex.compile("(" + "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) + ")")
         found = [(i, part) for i, t in enumerate(texts) for part in cut.split(t)]
         owners, parts = zip(*found)
-    pieces, ends = split(["" if p in specials else p for p in parts])
-    encoded, out, first = merger.encode_all(pieces), [[] for _ in texts], 0
-    for owner, part, last in zip(owners, parts, ends):
-        out[owner].extend([np.uint32(specials[part]).tobytes()] if part in specials else encoded[first:last])
-        first = last
+    data, starts, last = locate(["" if p in specials else p for p in parts])
+    ids, before = _encode_words(data, starts, merger)
+    out, begin = [[] for _ in texts], 0
+    for owner, part, end in zip(owners, parts, before[last].tolist()):
+        out[owner].append(np.uint32(specials[part]).tobytes() if part in specials else ids[begin:end].tobytes())
+        begin = end
     return [b"".join(o) for o in out]
 
 
@@ -96,7 +128,8 @@ def write_token_files(
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in slices(batch, 1, SHARD_BYTES):
-                ids = [i + end for i in encode_texts([t or "" for t in piece.column(1).to_pylist()], tokenizer)]
+                texts = (part.column(1).fill_null("").to_pylist() for part in slices(piece, 1))
+                ids = [i + end for some in texts for i in encode_texts(some, tokenizer)]
                 frames, counts = [compressor.compress(i) for i in ids], [len(i) // 4 for i in ids]
                 row = [digest, part, before, piece.column(0).to_pylist(), counts, np.cumsum([len(f) for f in frames]), b"".join(frames)]
                 kinds = [pa.string(), pa.int32(), pa.int64(), pa.list_(piece.column(0).type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]

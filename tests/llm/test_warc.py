@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import zlib
+
+import pytest
 
 from starforge.llm.warc import derive, derive_records, page_text
 
@@ -43,8 +46,49 @@ def test_encoded_bodies_give_the_same_text():
 
 def test_table_with_invalid_records(spark):
     rows = [(1, response(HTML.encode())), (1, response(HTML.encode())), (None, None), (2, b""), (3, b"WARC/1.1\r\n"), (4, response(b"x", kind="request")),
-            (5, response(b"no gzip", "Content-Encoding: gzip")), (6, response(b""))]
+            (5, b"WARC/1.1\r\nWARC-Type: response\r\n\r\nno id"), (6, response(b""))]
     result = derive_records(spark.createDataFrame([(*r, "x") for r in rows], "page_id long, record binary, text string"), "page_id").collect()
     kinds = sorted(((r.page_id, r.warc_type) for r in result), key=str)
     good = [(i, kind) for i in (1, 1, 6) for kind in ("metadata", "conversion")]
     assert kinds == sorted(good + [(i, "invalid") for i in (None, 2, 3, 4, 5)], key=str)
+
+
+@pytest.mark.parametrize("body, header", [
+    (HTML.encode(), "Transfer-Encoding: chunked"),  # stored without its chunks
+    (HTML.encode(), "Content-Encoding: gzip"),  # stored unpacked
+    (zlib.compress(HTML.encode()), "Content-Encoding: deflate"),
+    (zlib.compress(HTML.encode())[2:-4], "Content-Encoding: deflate"),  # without the wrapper
+    (gzip.compress(HTML[:50].encode()) + gzip.compress(HTML[50:].encode()), "content-encoding: GZIP"),
+])
+def test_bodies_as_archives_store_them(body, header):
+    metadata, conversion = derive(response(body, header))
+    assert metadata[0] == "metadata" and conversion[6] == page_text(HTML)
+
+
+def test_field_names_in_any_case():
+    record = response(HTML.encode())
+    for name in (b"WARC-Type", b"WARC-Record-ID", b"WARC-Target-URI", b"Content-Length"):
+        record = record.replace(name, name.lower())
+    assert derive(record) == derive(response(HTML.encode()))
+
+
+def test_other_payloads_give_only_metadata():
+    image = response(b"\x89PNG\r\n\x1a\n\0\0").replace(b"Content-Type: text/html; charset=utf-8", b"Content-Type: image/png" + b" " * 15)
+    packed = response(b"\x0b\x02\x80", "Content-Encoding: br")
+    broken = response(gzip.compress(HTML.encode())[:12] + b"\xff" * 9, "Content-Encoding: gzip")
+    for record in (image, packed, broken):
+        (row,) = derive(record)
+        assert row[0] == "metadata" and row[2] == "<urn:uuid:1>" and b"http-status: HTTP/1.1 200 OK" in row[7]
+
+
+def test_invalid_records_keep_their_id():
+    assert derive(response(b"x", kind="request")) == [("invalid", None, "<urn:uuid:1>", "http://example.org/", None, None, None, None)]
+
+
+def test_page_table_gives_both_records_of_every_page(spark, sf_dir):
+    """Digests and texts of all records against the pages, in plain loops."""
+    pages = {r.page_id: r.html or "" for r in spark.read.parquet(f"{sf_dir}/pages.parquet").collect()}
+    made = spark.createDataFrame([(i, response(html.encode())) for i, html in pages.items()], "page_id long, record binary")
+    rows = derive_records(made, "page_id").collect()
+    assert sorted((r.page_id, r.warc_type) for r in rows) == sorted((i, kind) for i in pages for kind in ("metadata", "conversion"))
+    assert all(r.text == page_text(pages[r.page_id]) for r in rows if r.warc_type == "conversion")
