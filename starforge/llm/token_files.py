@@ -27,30 +27,51 @@ from starforge.llm.merging import Merger, merger_from_json
 from starforge.llm.pretokens import locate
 
 SHARD_BYTES = 4_000_000
+HASHED = 64  # bytes of the longest words that are told apart by array hashes
 
 
-def _different_words(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each different word, and which of them every word is.
+def different_words(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different word, and which of them every word is.
 
-    ``starts`` says where words begin. They are told apart by array hashes, and
-    then compared byte by byte with the word they were taken for.
+    ``starts`` says where words begin. Words of up to ``HASHED`` bytes get array
+    hashes over eight bytes at a time. One word of each slot of a table stands for
+    all with its hash, and slots that different words share are dealt out again.
+    Longer words, and any that turn out to differ from theirs, stand for themselves.
     """
-    lengths = np.diff(starts, append=len(raw))
-    place = np.arange(len(raw)) - np.repeat(starts, lengths)
-    powers = np.multiply.accumulate(np.full(lengths.max(), 0x9E3779B97F4A7C15, np.uint64))
-    hashes = np.add.reduceat((raw + np.uint64(1)) * powers[place], starts)
-    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    same = first[which]
-    if (lengths[same] == lengths).all() and (raw[np.repeat(starts[same], lengths) + place] == raw).all():
-        return first, which
-    return np.arange(len(starts)), np.arange(len(starts))
+    lengths = np.diff(starts, append=len(data))
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    rest = short = np.flatnonzero(lengths <= HASHED)
+    steps = [(at, short[lengths[short] > at]) for at in range(0, HASHED, 8)]
+
+    hashes = lengths.astype(np.uint64)
+    for at, words in steps:
+        mixed = (hashes[words] ^ eights[starts[words] + at] & masks[np.minimum(lengths[words] - at, 8)]) * factor
+        hashes[words] = mixed ^ mixed >> np.uint64(29)
+    stands, table = np.arange(len(starts)), np.empty(1 << 18, np.int64)
+    for turn in range(1, 9):
+        slot = (hashes[rest] * np.uint64(2 * turn + 1) * factor >> np.uint64(46)).astype(np.int64)
+        table[slot] = rest
+        taken = table[slot]
+        same = hashes[taken] == hashes[rest]
+        stands[rest[same]] = taken[same]
+        rest = rest[~same]
+
+    for at, words in steps:
+        apart = eights[starts[words] + at] ^ eights[starts[stands[words]] + at]
+        wrong = words[(apart & masks[np.minimum(lengths[words] - at, 8)] != 0) | (lengths[words] != lengths[stands[words]])]
+        stands[wrong] = wrong
+    used = np.zeros(len(starts), bool)
+    used[stands] = True
+    return np.flatnonzero(used), (np.cumsum(used) - 1)[stands]
 
 
 def _encode_words(data: bytes, starts: np.ndarray, merger: Merger) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in a row, and how many come before each word and in all."""
     if not len(starts):
         return np.empty(0, np.uint32), np.zeros(1, np.int64)
-    first, which = _different_words(np.frombuffer(data, np.uint8), starts)
+    first, which = different_words(data, starts)
     ends = np.append(starts[1:], len(data))
     known = merger.encode_all([data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
     sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
@@ -128,8 +149,7 @@ def write_token_files(
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in slices(batch, 1, SHARD_BYTES):
-                texts = (part.column(1).fill_null("").to_pylist() for part in slices(piece, 1))
-                ids = [i + end for some in texts for i in encode_texts(some, tokenizer)]
+                ids = [i + end for i in encode_texts([t or "" for t in piece.column(1).to_pylist()], tokenizer)]
                 frames, counts = [compressor.compress(i) for i in ids], [len(i) // 4 for i in ids]
                 row = [digest, part, before, piece.column(0).to_pylist(), counts, np.cumsum([len(f) for f in frames]), b"".join(frames)]
                 kinds = [pa.string(), pa.int32(), pa.int64(), pa.list_(piece.column(0).type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]

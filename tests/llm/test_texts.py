@@ -18,7 +18,7 @@ from starforge.llm.language import identify_languages, train_language_model
 from starforge.llm.merging import read_ranks
 from starforge.llm.quality import Rule, Text, judge, keep_good, order_rules
 from starforge.llm.token_counts import count_tokens
-from starforge.llm.token_files import read_token_files, write_token_files
+from starforge.llm.token_files import different_words, read_token_files, write_token_files
 from starforge.session import new_work_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,6 +124,17 @@ def test_token_files_keep_order_offsets_and_ids(spark, odd_docs):
     assert Counter((r.doc_id, bytes(r.ids)) for r in rows) == expected(odd_docs, ids)
 
 
+def testdifferent_words_are_told_apart():
+    """Words of all lengths, of which many repeat and many differ in one byte only."""
+    rng = np.random.default_rng(2)
+    words = [bytes(rng.integers(0, 3, n % 70 + 1).astype(np.uint8)) for n in range(3000)] + [i.to_bytes(4, "big") for i in range(200_000)]
+    words = [words[i] for i in rng.integers(0, len(words), 400_000)]
+    starts = np.cumsum([0, *map(len, words[:-1])])
+    first, which = different_words(b"".join(words), starts)
+    assert [words[i] for i in first[which].tolist()] == words
+    assert len(first) < 1.01 * len(set(words)) + sum(len(w) > 64 for w in words)
+
+
 def test_token_files_with_a_trained_dictionary(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     content, path = tokenizer_file("byte_bpe_50k.json"), new_work_dir(spark, "token-test")
