@@ -8,10 +8,16 @@ rarest first. A matching block must then share one of a notice's first few
 words (its prefix), be long enough, and have enough words left behind the
 shared one; only blocks that pass are compared in full. All of it is built-in
 column functions.
+
+Many notices differ in one word or in the number of a version. A number is taken
+as one word with the word before it, and a notice whose words are all part of a
+longer one doesn't count in a block that matches the longer one.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 from math import ceil
 
@@ -23,18 +29,31 @@ from starforge.llm.batches import column
 # Phrases whose words in a row name a license.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Opening words of common license notices.
+# Labels and wording of common license notices.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at www apache org"),
+    ("gpl-2", "gnu general public license version 2"),
     ("gpl-3", "gnu general public license version 3"),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1"),
+    ("lgpl-3", "gnu lesser general public license version 3"),
+    ("agpl-3", "gnu affero general public license version 3"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc-by", "creative commons attribution 4 0 international license"),
     ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives 4 0 international license"),
+    ("cc-by-nc-nd", "cc by nc nd"),
 )
 
-# Any so many words in a row lie inside one block: the longest notice and a third more, for words put between.
-RUN = 4 * max(len(text.split()) for _, text in NOTICES) // 3
+# The space before a number that belongs to the word before it, and inside one like 2.1.
+NUMBER_GAP = "(?<=[a-z]) (?=[0-9])|(?<=[0-9]) (?=[1-9](?: |$))"
+
+
+def run_length(notices: Sequence[tuple[str, str]]) -> int:
+    """Any so many words in a row lie inside one block: the longest notice and a third more, for words put between."""
+    return 4 * max((len(text.split()) for _, text in notices), default=0) // 3 + 1
 
 
 def words_in_a_row(text: Column) -> Column:
@@ -45,9 +64,14 @@ def words_in_a_row(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
-def _blocks(text: Column, row: Column) -> Column:
-    """The lines of a text, and runs of twice ``RUN`` words, one from every ``RUN``-th word on."""
-    parts = F.regexp_extract_all(row, F.lit(f"(?:[^ ]++ ?){{1,{RUN}}}"), F.lit(0))
+def _numbers_joined(row: Column) -> Column:
+    """A row of words with each number put to the word before it."""
+    return F.regexp_replace(row, NUMBER_GAP, "")
+
+
+def _blocks(text: Column, row: Column, run: int) -> Column:
+    """The lines of a text, and runs of twice ``run`` words, one from every ``run``-th word on."""
+    parts = F.regexp_extract_all(row, F.lit(f"(?:[^ ]++ ?){{1,{run}}}"), F.lit(0))
     runs = F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda part, after: F.concat_ws("", part, after))
     return F.concat(F.split(text, "\n"), runs)
 
@@ -69,10 +93,16 @@ def _phrase_places(row: Column, phrase: str) -> tuple[Column, Column, Column]:
     )
 
 
-def _match_notices(rows: DataFrame, threshold: float) -> DataFrame:
+def notice_words(text: str) -> set[str]:
+    """The different words of a notice, numbers joined to the word before them."""
+    return set(re.sub(NUMBER_GAP, "", " ".join(re.findall("[a-z0-9]+|[^\\x00-\\x7f]+", text.lower()))).split())
+
+
+def _match_notices(rows: DataFrame, known_notices: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     """``key``, ``labels`` and ``containment`` of the texts with a matching block."""
     spark = rows.sparkSession
-    notices = [(label, sorted(set(text.split()))) for label, text in NOTICES]
+    rows = rows.withColumn("row", _numbers_joined(F.col("row")))
+    notices = [(label, sorted(notice_words(text))) for label, text in known_notices]
     vocabulary = F.array(*map(F.lit, sorted({w for _, words in notices for w in words})))
     present = rows.select(F.explode(F.array_intersect(vocabulary, F.split("row", " "))).alias("word"))
     seen = {r.word: r["count"] for r in present.groupBy("word").count().collect()}  # one row for each notice word
@@ -81,14 +111,18 @@ def _match_notices(rows: DataFrame, threshold: float) -> DataFrame:
     prefixes = [(i, j, words[j]) for i, (_, words, need) in enumerate(ordered) for j in range(len(words) - need + 1)]
 
     index = F.explode(F.array(*[F.struct(F.lit(i).alias("notice"), F.lit(j).alias("place"), F.lit(w).alias("word")) for i, j, w in prefixes]))
-    known = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"), F.lit(need).alias("need")) for label, words, need in ordered
-    ])
+
+    def listed(label: str, words: list[str], need: int) -> list[Column]:
+        return [F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"), F.lit(need).alias("need")]
+
+    no_longer = F.array().cast("array<struct<label:string,words:array<string>,need:int>>")
+    longer = [[F.struct(*listed(*other)) for other in ordered if set(other[1]) > set(words)] for _, words, _ in ordered]
+    known = F.array(*[F.struct(*listed(*notice), (F.array(*more) if more else no_longer).alias("longer")) for notice, more in zip(ordered, longer)])
     first_words = F.array(*[F.lit(w) for w in sorted({w for _, _, w in prefixes})])
     blocks = (
         rows.where(F.arrays_overlap(F.split("row", " "), first_words))
-        .select("key", F.explode(_blocks(F.col("text"), F.col("row"))).alias("block"))
-        .select("key", F.array_intersect(F.array(*map(F.lit, rank)), F.split(words_in_a_row(F.col("block")), " ")).alias("words"))
+        .select("key", F.explode(_blocks(F.col("text"), F.col("row"), run_length(known_notices))).alias("block"))
+        .select("key", F.array_intersect(F.array(*map(F.lit, rank)), F.split(_numbers_joined(words_in_a_row(F.col("block"))), " ")).alias("words"))
     )
     probes = blocks.select("key", "words", F.explode(F.array_intersect("words", first_words)).alias("word"))
     notice = F.element_at(known, F.col("notice") + 1)
@@ -98,13 +132,16 @@ def _match_notices(rows: DataFrame, threshold: float) -> DataFrame:
         (F.size("words") >= notice["need"]) & (before + left >= notice["need"])
     )
     share = F.size(F.array_intersect(notice["words"], F.col("words"))) / F.size(notice["words"])
-    matched = pairs.select("key", notice["label"].alias("label"), share.alias("share"), notice["need"].alias("need"), F.size(notice["words"]).alias("size"))
+    outdone = F.exists(notice["longer"], lambda other: F.size(F.array_intersect(other["words"], F.col("words"))) >= other["need"])
+    matched = pairs.where(~outdone).select("key", notice["label"].alias("label"), share.alias("share"), notice["need"].alias("need"), F.size(notice["words"]).alias("size"))
     matched = matched.where(F.col("share") * F.col("size") >= F.col("need") - 1e-6)
     return matched.groupBy("key").agg(F.collect_set("label").alias("labels"), F.max("share").alias("containment"))
 
 
-def scan_licenses(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """License phrases and notices of every whole text.
+def scan_licenses(
+    docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = 0.9, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """License phrases and ``notices`` (labels and wordings) of every whole text.
 
     Returns the id column, ``n_words``, ``n_base`` (places of a phrase of
     ``PHRASES``), ``first_word`` and ``last_word`` (the smallest and largest
@@ -127,7 +164,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id
         labels.alias("base"),
     )
     every = F.array_sort(F.array_union("base", F.coalesce("labels", F.array().cast("array<string>"))))
-    return phrases.join(_match_notices(rows, threshold), "key", "left").select(
+    return phrases.join(_match_notices(rows, notices, threshold), "key", "left").select(
         F.col("id").alias(id_col), "n_words", "n_base", "first_word", "last_word",
         F.array_join("base", ",").alias("base_labels"),
         F.array_join(every, ",").alias("labels"),
