@@ -120,7 +120,8 @@ def order_rules(
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text no rule rejects, with all their columns.
 
-    A null text counts as empty. Repeated rows are judged alike.
+    A null text counts as empty. Repeated rows are judged alike. Columns may have
+    any names.
     """
     ordered = order_rules(docs, rules, text_col)
     index = docs.columns.index(text_col)
@@ -131,7 +132,8 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "t
                 texts = map(Text, part.column(index).to_pylist())
                 yield part.filter(pa.array([not any(r.rejects(t) for r in ordered) for t in texts], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -226,11 +226,14 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
 def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every text cut as in ``cut_repeats``, all columns kept.
 
-    Characters cut in half go as a whole. Null texts stay null.
+    Characters cut in half go as a whole. Null texts stay null. Columns may have
+    any names.
     """
 
     def columns(cut: list[tuple[bytes | None, bytes, int]]) -> list[pa.Array]:
         return [pa.array([None if t is None else kept.decode("utf-8", "ignore") for t, kept, _ in cut], pa.string())]
 
-    cut = _cut_all(docs, id_col, text_col, length, [StructField(text_col, StringType())], columns)
-    return cut.select(*(column(c) for c in docs.columns))
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    row_id, text = (plain.columns[docs.columns.index(c)] for c in (id_col, text_col))
+    cut = _cut_all(plain, row_id, text, length, [StructField(text, StringType())], columns)
+    return cut.select(*plain.columns).toDF(*docs.columns)
