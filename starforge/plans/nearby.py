@@ -48,10 +48,11 @@ def nearby_competition(businesses: DataFrame, within_km: float = 10.0) -> DataFr
     nothing to take. A business whose position is null, NaN or infinite has
     no neighbours and is nobody's neighbour.
     """
+    rating = F.nanvl("stars", F.lit(None))  # NaN counts as no rating
     places = (
         businesses.where(is_finite("latitude") & is_finite("longitude"))
         .groupBy(*POSITION)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(rating).alias("star_sum"), F.count(rating).alias("star_n"))
         .select("*", *_cube(within_km))
     )
     around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
@@ -76,8 +77,8 @@ def nearby_competition(businesses: DataFrame, within_km: float = 10.0) -> DataFr
         .withColumnsRenamed({f"from_{c}": c for c in POSITION})
     )
     # The sums include the business itself, which is taken out here.
-    other_stars = F.col("star_n") - F.col("stars").isNotNull().cast("int")
-    other_sum = F.col("star_sum") - F.coalesce("stars", F.lit(0.0))
+    other_stars = F.col("star_n") - rating.isNotNull().cast("int")
+    other_sum = F.col("star_sum") - F.coalesce(rating, F.lit(0.0))
     return businesses.select("business_id", "stars", *POSITION).join(found, list(POSITION), "left").select(
         "business_id",
         F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_neighbours"),
