@@ -14,20 +14,30 @@ from starforge.llm.merging import REMEMBERED, Merger, merger_from_json
 
 # Runs without Unicode white space; the vocabulary's pattern never crosses it.
 _CHUNK = regex.compile(r"[^\p{White_Space}]+")
+# Capitals that the vocabulary's lower case knows, but older Unicode tables don't, and the sigma, whose
+# lower case would depend on its place in the word.
+_LOWER = (("Σ", "σ"), ("\ua7cb", "\u0264"), ("\ua7dc", "\u019b"))
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
+def _lower_case(text: str) -> str:
+    for capital, small in _LOWER:
+        text = text.replace(capital, small)
+    return text.lower()
+
+
 class WordCounter:
     """Counts tokens of white-space separated chunks, remembering the results."""
 
     def __init__(self, tokenizer: bytes) -> None:
         self.merger, specials = merger_from_json(tokenizer)
+        self.special_texts = tuple(specials)
         self.specials = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))) if specials else None
         self.known: dict[str, int] = {}
 
     def __call__(self, texts: list[str]) -> list[int]:
         counts, parts = [0] * len(texts), texts
-        if self.specials and any("<|" in t for t in texts):
+        if self.specials and any(s in t for s in self.special_texts for t in texts):
             found = [self.specials.subn("\n", t) for t in texts]
             parts, counts = [t for t, _ in found], [n for _, n in found]
         chunks = [_CHUNK.findall(t) for t in parts]
@@ -40,8 +50,7 @@ class WordCounter:
         return [n + sum(map(look, c)) for n, c in zip(counts, chunks)]
 
     def _learn(self, merger: Merger, chunks: list[str]) -> None:
-        # Lower case goes letter by letter, so a final sigma is like any other.
-        words = [_WORD.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
+        words = [_WORD.findall(_lower_case(unicodedata.normalize("NFC", c))) for c in chunks]
         different = list(set().union(*words))
         size = dict(zip(different, merger.count([w.encode() for w in different])))
         self.known.update((c, sum([size[w] for w in ws])) for c, ws in zip(chunks, words))

@@ -25,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 ODD_TEXTS = [
     None, "", " ", "\n\n  \n", "a", "it's we'll they've I'M 'tis '' 's x's", "  two  spaces\t\ttabs \n x", "Été ΣΑΣ İstanbul ñ",
     "é combining,  no-break space \x1c sep \x85 next", "1234567 3.14 ½ ٣", "!!! ??? ... '''s", "emoji 😀👩‍👩‍👧 中文字符 हिन्दी",
-    "a" * 500, "=" * 300 + " end", "word " * 60, "x\ny\nx\nx\n", "<|endoftext|> inside<|endoftext|>text <|startoftext|>", "<| not special |>",
+    "a\ua7cbb \ua7dc", "a" * 500, "=" * 300 + " end", "word " * 60, "x\ny\nx\nx\n", "<|endoftext|> inside<|endoftext|>text <|startoftext|>", "<| not special |>",
     "one two three one two three", "a b c a b c d a b", "the same line here\nthe same line here\n\nother",
 ]
 
