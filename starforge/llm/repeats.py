@@ -9,12 +9,14 @@ construction of sorted suffixes: all pieces are aligned at their anchors, each
 round adds one symbol to every piece from right to left, and updates the order
 of the suffixes (and so the Burrows-Wheeler column) and the common prefixes of
 neighbours. A window is repeated if it shares ``length`` bytes with a
-neighbour.
+neighbour. Pieces round a very frequent anchor are first split into groups by
+the text next to it, so that no task gets them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -29,14 +31,18 @@ from starforge.llm.rolling import BASES, RunningHash
 
 PART = 1 << 20  # windows of a text hashed at once
 COLLECTION = 20_000  # pieces sorted together
-LARGEST_GROUP = 100_000  # more different pieces round one anchor are compared by window hashes
+LARGEST_GROUP = 2_000  # groups with more pieces are split by the text round their anchor
 KEY = ["__key_a", "__key_b"]
 _PLACE = (1 << 24) - 1
 
 
+def _anchor_size(length: int) -> int:
+    return max(1, length // 5)
+
+
 def _pieces(data: np.ndarray, length: int) -> list[np.ndarray]:
     """Anchor hash, content hash, start, size and anchor offset of every piece."""
-    anchor_size, out = max(1, length // 5), []
+    anchor_size, out = _anchor_size(length), []
     for begin in range(0, len(data) - length + 1, PART):
         part = data[begin : begin + PART + length - 1]
         count = len(part) - length + 1
@@ -57,10 +63,11 @@ def _pieces(data: np.ndarray, length: int) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*out)] if out else [np.empty(0, np.int64)] * 5
 
 
-def shared_windows(pieces: list[bytes], at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shared_windows(pieces: list[bytes], at: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that another piece holds at the same distance from its anchor.
 
-    ``at`` is the anchor's offset in each piece. Returns the piece and the
+    ``at`` is the anchor's offset in each piece, and ``place`` tells pieces
+    apart: one that is listed twice does not match itself. Returns the piece and the
     first and last window start of every run.
     """
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -80,6 +87,7 @@ def shared_windows(pieces: list[bytes], at: np.ndarray, length: int) -> tuple[np
         order, common = order[turn], np.zeros(rows + 1, np.int64)
         common[same + 1] = least + 1
         long = np.flatnonzero(common >= length)
+        long = long[place[order[long]] != place[order[long - 1]]]
         shared[i, order[long]] = shared[i, order[long - 1]] = True
     before = np.vstack((np.zeros((1, rows), bool), shared[:-1]))
     row, first = np.nonzero((shared & ~before).T)
@@ -88,6 +96,39 @@ def shared_windows(pieces: list[bytes], at: np.ndarray, length: int) -> tuple[np
     return row, first - offset, last - 1 - offset
 
 
+def _split_groups(pieces: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of at most ``LARGEST_GROUP`` pieces in which any two that share a window meet.
+
+    A window holds its anchor and some more bytes, so two pieces that share one
+    agree in half of these before the anchor or in half of them after it. Pieces
+    of a larger group join a new group for each of the two texts, then for half
+    of the bytes that are left, and so on. Pieces still in a large group when no
+    byte is left all hold the same window; its place in each is the second result.
+    """
+    size = _anchor_size(length)
+    left, done = length - size, []
+    groups = pieces.withColumns({"before": F.lit(0), "after": F.lit(0)})
+    while True:
+        done.append(groups.where(F.col("kinds") <= LARGEST_GROUP))
+        large = groups.where(F.col("kinds") > LARGEST_GROUP)
+        if not left or large.isEmpty():
+            break
+        step, left = left - left // 2, left // 2
+        before, after = F.col("before"), F.col("after")
+        sides = F.array(F.struct((before + step).alias("before"), "after"), F.struct("before", (after + step).alias("after")))
+        around = F.substring("piece", (F.col("at") - before + 1).cast("int"), before + size + after)
+        parts = large.select(*KEY, "group", "start", "at", "n", "piece", F.inline(sides)).where(
+            (before <= F.col("at")) & (after <= F.octet_length("piece") - F.col("at") - size)
+        )
+        # The old group counts too, so that a piece that comes to one text by two ways is not counted twice.
+        parts = saved(parts.withColumn("group", F.xxhash64("group", "before", around)), "passages")
+        counts = saved(parts.groupBy("group").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "passages")
+        groups = parts.join(counts, "group")
+    first = F.col("start") + F.col("at") - F.col("before")
+    same = large.where("n = 1").select(*KEY, first.alias("start"), (first + length).alias("end"))
+    return reduce(DataFrame.unionByName, done), same
+
+
 def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
     """The key columns and ``spans``, byte ranges of repeated windows, of every text with any."""
     place = f"{KEY[0]}: long, {KEY[1]}: int, start: long"
@@ -131,7 +172,10 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
     spans = whole.select("size", F.inline(places)).select(*KEY, "start", (F.col("start") + F.col("size")).alias("end"))
 
     piece = F.substring("text", (F.col("start") + 1).cast("int"), F.col("size").cast("int")).alias("piece")
-    texts = kinds.join(several, "anchor").join(keyed.select(*KEY, text), KEY).select(*KEY, "anchor", "start", "at", "n", "kinds", piece)
+    # Of repeated rows one is enough to read a piece from.
+    once = keyed.select(*KEY, text).dropDuplicates(KEY)
+    texts = kinds.join(several, "anchor").join(once, KEY).select(*KEY, F.col("anchor").alias("group"), "start", "at", "n", "kinds", piece)
+    alike, same = _split_groups(saved(texts, "passages"), length)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -140,11 +184,12 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
                 held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
             if held is None or batch is not None and held.num_rows < COLLECTION:
                 continue
-            anchors = held.column(0).to_numpy()
-            ready = held.num_rows if batch is None else int(np.argmax(anchors == anchors[-1]))
+            groups = held.column(0).to_numpy()
+            ready = held.num_rows if batch is None else int(np.argmax(groups == groups[-1]))
             if ready:
                 part, held = held.slice(0, ready).combine_chunks(), held.slice(ready)
-                row, first, last = shared_windows(part.column(5).to_pylist(), part.column(4).to_numpy(), length)
+                place = part.column(1).to_numpy() + part.column(3).to_numpy() * np.int64(0x9E3779B1)
+                row, first, last = shared_windows(part.column(5).to_pylist(), part.column(4).to_numpy(), place, length)
                 single = part.column(6).to_numpy()[row] == 1
                 row, first, last = row[single], first[single], last[single]
                 start = part.column(3).to_numpy()[row]
@@ -152,19 +197,9 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
                 values = [*keys, pa.array(start + first), pa.array(start + last + length)]
                 yield pa.RecordBatch.from_arrays([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in values], [*KEY, "start", "end"])
 
-    order = ["anchor", *KEY, "start", "at", "piece", "n"]
-    near = texts.where(F.col("kinds") <= LARGEST_GROUP).select(order).repartition("anchor").sortWithinPartitions("anchor")
-    spans = spans.unionByName(near.mapInArrow(compare, f"{KEY[0]} long, {KEY[1]} int, start long, end long"))
-
-    windows = (
-        texts.where(F.col("kinds") > LARGEST_GROUP)
-        .select(*KEY, "anchor", "start", "at", "n", "piece", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("i"))
-        .select(*KEY, "anchor", "n", (F.col("at") - F.col("i")).alias("at"), (F.col("start") + F.col("i")).alias("start"),
-                F.xxhash64(F.substring("piece", F.col("i") + 1, F.lit(length))).alias("window"))
-    )
-    same = ["anchor", "at", "window"]
-    often = windows.groupBy(same).count().where("count > 1").select(same)
-    found = windows.where("n = 1").join(often, same, "left_semi").select(*KEY, "start", (F.col("start") + length).alias("end"))
+    order = ["group", *KEY, "start", "at", "piece", "n"]
+    near = alike.select(order).repartition("group").sortWithinPartitions("group")
+    found = near.mapInArrow(compare, f"{KEY[0]} long, {KEY[1]} int, start long, end long").unionByName(same)
     spans = spans.unionByName(found).groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     # Saved, so that Spark can drop the shuffled texts before they are shuffled once more to be cut.
     return saved(spans, "passages")

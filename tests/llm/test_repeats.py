@@ -40,7 +40,7 @@ def texts() -> list[str | None]:
     return rows + [draw.choice(shared[3:])[a : a + 55] for a in range(0, 40, 3)]
 
 
-@pytest.mark.parametrize("largest", [100_000, 2])
+@pytest.mark.parametrize("largest", [2_000, 5, 1])
 def test_matches_a_plain_search(spark, monkeypatch, texts, largest):
     monkeypatch.setattr(repeats, "LARGEST_GROUP", largest)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
@@ -67,3 +67,18 @@ def test_texts_without_passages(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "short")], "doc_id long, text string")
     rows = sorted(cut_repeats(docs, length=40).collect())
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == [(0, 0, 0, b""), (0, 0, 0, b""), (5, 0, 0, b"short")]
+
+
+def test_very_frequent_anchor_and_row(spark, monkeypatch):
+    """Made-up rows: one phrase between ever different words, and one text very many times."""
+    monkeypatch.setattr(repeats, "LARGEST_GROUP", 50)
+    draw = random.Random(5)
+    words = ["".join(draw.choice("abcdefgh ") for _ in range(30)) for _ in range(12)]
+    phrase = "the same few words"
+    texts = [draw.choice(words) + phrase + draw.choice(words) + str(i) for i in range(600)] + [words[0] + phrase + words[1]]
+    copies = 20_000
+    rows = [(i, t) for i, t in enumerate(texts)] + [(-1, texts[-1])] * copies
+    found = cut_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=40).collect()
+    expected = plain_cut([*texts, texts[-1]], 40)
+    assert sorted((r.n_removed, r.n_spans, bytes(r.kept)) for r in found if r.doc_id >= 0) == sorted(expected[:-1])
+    assert Counter((r.n_removed, r.n_spans, bytes(r.kept)) for r in found if r.doc_id < 0) == {expected[-1]: copies}
