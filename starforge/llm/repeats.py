@@ -30,8 +30,8 @@ from starforge.llm.components import briefly_saved, saved
 from starforge.llm.rolling import BASES, RunningHash
 
 PART = 1 << 20  # windows of a text hashed at once
-COLLECTION = 20_000  # pieces sorted together
-LARGEST_GROUP = 2_000  # groups with more pieces are split by the text round their anchor
+COLLECTION = 20_000  # pieces sorted together, in some 15 MB
+LARGEST_GROUP = COLLECTION  # groups with more pieces are split by the text round their anchor
 KEY = ["__key_a", "__key_b"]
 _PLACE = (1 << 24) - 1
 

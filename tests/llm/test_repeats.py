@@ -40,7 +40,7 @@ def texts() -> list[str | None]:
     return rows + [draw.choice(shared[3:])[a : a + 55] for a in range(0, 40, 3)]
 
 
-@pytest.mark.parametrize("largest", [2_000, 5, 1])
+@pytest.mark.parametrize("largest", [20_000, 5, 1])
 def test_matches_a_plain_search(spark, monkeypatch, texts, largest):
     monkeypatch.setattr(repeats, "LARGEST_GROUP", largest)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
