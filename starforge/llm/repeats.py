@@ -175,7 +175,6 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
     # Of repeated rows one is enough to read a piece from.
     once = keyed.select(*KEY, text).dropDuplicates(KEY)
     texts = kinds.join(several, "anchor").join(once, KEY).select(*KEY, F.col("anchor").alias("group"), "start", "at", "n", "kinds", piece)
-    alike, same = _split_groups(saved(texts, "passages"), length)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -198,11 +197,13 @@ def _repeated_spans(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in values], [*KEY, "start", "end"])
 
     order = ["group", *KEY, "start", "at", "piece", "n"]
-    near = alike.select(order).repartition("group").sortWithinPartitions("group")
-    found = near.mapInArrow(compare, f"{KEY[0]} long, {KEY[1]} int, start long, end long").unionByName(same)
-    spans = spans.unionByName(found).groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    # Saved, so that Spark can drop the shuffled texts before they are shuffled once more to be cut.
-    return saved(spans, "passages")
+    with briefly_saved(texts, "passages") as pieces:
+        alike, same = _split_groups(pieces, length)
+        near = alike.select(order).repartition("group").sortWithinPartitions("group")
+        found = near.mapInArrow(compare, f"{KEY[0]} long, {KEY[1]} int, start long, end long").unionByName(same)
+        spans = spans.unionByName(found).groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        # Saved, so that Spark can drop the shuffled texts before they are shuffled once more to be cut.
+        return saved(spans, "passages")
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
