@@ -24,7 +24,7 @@ from starforge.plans.fair_ratings import adjusted_ratings
 from starforge.plans.nearby import nearby_competition
 from starforge.plans.recommendations import recommend
 from starforge.session import lasting_dir
-from starforge.sources.schemas import INPUT_SCHEMAS
+from starforge.sources.schemas import INPUT_SCHEMAS, LOCATION_COLUMNS
 from starforge.sources.sinks import ParquetTarget, conform_types
 from starforge.sources.tables import RawInputs, read_input, table_path
 from starforge.streaming import busy_periods as busy
@@ -49,17 +49,23 @@ def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.dim_location(food_businesses(read_input(spark, source_dir, "business")))
 
 
+def _keyed_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed food businesses with only the columns that the business dimension needs."""
+    columns = ["business_id", "categories", *LOCATION_COLUMNS, "stars", "review_count"]
+    return wh.keyed_food_businesses(read_input(spark, source_dir, "business").select(*columns))
+
+
 def dim_business(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business dimension: food businesses with a complete location, keyed to
     their location and schedule rows."""
-    keyed_food = wh.keyed_food_businesses(read_input(spark, source_dir, "business"))
+    keyed_food = _keyed_listings(spark, source_dir)
     return wh.dim_business(keyed_food, wh.dim_location(keyed_food))
 
 
 def dim_business_null_safe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business dimension that matches null location fields as equal, so no
     food business is lost."""
-    keyed_food = wh.keyed_food_businesses(read_input(spark, source_dir, "business"))
+    keyed_food = _keyed_listings(spark, source_dir)
     return wh.dim_business(keyed_food, wh.dim_location(keyed_food), null_safe=True)
 
 
@@ -342,7 +348,7 @@ def warehouse_reload_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_referential_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reference between warehouse tables: rows and unresolved rows."""
-    return ld.referential_check(wh.build_warehouse(_inputs(spark, source_dir)))
+    return ld.referential_check(wh.build_warehouse(_inputs(spark, source_dir), tip_ids=False))
 
 
 # Streams -----------------------------------------------------------------------

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.dimensions import lookup_key, restrict_to
@@ -61,6 +61,11 @@ def _extended(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame,
     return new, members.unionByName(new)
 
 
+def _tip_digest() -> Column:
+    """One text for all fields of a typed tip."""
+    return F.sha2(F.to_json(F.struct(*TIP_FIELDS)), 256).alias("digest")
+
+
 def _last_tip(stored: DataFrame) -> int | None:
     return stored.where("isTip").agg(F.max(F.substring("review_id", len(TIP_ID_PREFIX) + 1, 20).cast("bigint"))).first()[0]
 
@@ -68,14 +73,16 @@ def _last_tip(stored: DataFrame) -> int | None:
 def _new_review_rows(inputs: RawInputs, stored: DataFrame, businesses: DataFrame) -> DataFrame:
     """Review and tip rows of ``businesses`` beyond those stored, repeats counted."""
     reviews, tips = (restrict_to(rows, businesses, ["business_id"]) for rows in (typed_reviews(inputs.review), inputs.tip))
-    stored_tips = stored.where("isTip")
 
     # Rows with one review id are copies, so only ids are compared, not texts.
     ids = reviews.select("review_id").exceptAll(stored.where("NOT isTip").select("review_id")).checkpoint()
     new_reviews = restrict_to(reviews, ids, ["review_id"]).dropDuplicates(["review_id"]).join(ids, "review_id")
 
-    new_tips = typed_tips(tips).select(*TIP_FIELDS).exceptAll(stored_tips.select(*TIP_FIELDS))
-    numbered = _numbered_after(new_tips, list(TIP_FIELDS), "tip_n", _last_tip(stored))
+    # Tips with one digest are copies, so only digests are compared.
+    digested = typed_tips(tips).select(*TIP_FIELDS, _tip_digest())
+    digests = digested.select("digest").exceptAll(stored.where("isTip").select(_tip_digest())).checkpoint()
+    new_tips = restrict_to(digested, digests, ["digest"]).dropDuplicates(["digest"]).join(digests, "digest")
+    numbered = _numbered_after(new_tips, ["digest"], "tip_n", _last_tip(stored))
     tip_id = F.concat(F.lit(TIP_ID_PREFIX), F.col("tip_n").cast("string")).alias("review_id")
     with_ids = numbered.select(tip_id, *TIP_FIELDS, F.lit(True).alias("isTip"))
     return stack_review_rows(new_reviews, with_ids).select(*FACT_REVIEW_SCHEMA.fieldNames())
@@ -117,9 +124,8 @@ def new_rows(inputs: RawInputs, stored: wh.Warehouse) -> wh.Warehouse:
 
 def _tips_with_stored_ids(tip: DataFrame, stored: DataFrame) -> DataFrame:
     """Typed tips with the ids that equal stored tips have, copy by copy; others get new ids."""
-    digest = F.sha2(F.to_json(F.struct(*TIP_FIELDS)), 256).alias("digest")
-    kept = with_group_rank(stored.where("isTip").select("review_id", digest), ["digest"], ["review_id"], "copy")
-    given = with_group_rank(typed_tips(tip).select("*", digest), ["digest"], [], "copy").join(kept, ["digest", "copy"], "left")
+    kept = with_group_rank(stored.where("isTip").select("review_id", _tip_digest()), ["digest"], ["review_id"], "copy")
+    given = with_group_rank(typed_tips(tip).select("*", _tip_digest()), ["digest"], [], "copy").join(kept, ["digest", "copy"], "left")
     new = _numbered_after(given.where("review_id IS NULL"), ["digest", "copy"], "tip_n", _last_tip(stored))
     with_ids = new.withColumn("review_id", F.concat(F.lit(TIP_ID_PREFIX), F.col("tip_n").cast("string")))
     columns = ["review_id", *TIP_FIELDS, "isTip"]

@@ -121,26 +121,30 @@ def keyed_tips(tip: DataFrame) -> DataFrame:
     """Typed tips with ``review_id`` ``tip-<n>``, n numbering tips 1..n.
 
     Tips have no natural key, so they are numbered in the order of all
-    their raw fields; identical tips are interchangeable, so a tip table
-    gets the same ids in every run.
+    their raw fields, the text by its digest; identical tips are
+    interchangeable, so a tip table gets the same ids in every run.
     """
     raw = TIP_RAW_SCHEMA.fieldNames()
-    numbered = with_ordered_key(tip.select(*raw), raw, "tip_n")
+    digested = tip.select(*raw, F.md5("text").alias("text_digest"))
+    numbered = with_ordered_key(digested, ["text_digest" if c == "text" else c for c in raw], "tip_n")
     tip_id = F.concat(F.lit(TIP_ID_PREFIX), F.col("tip_n").cast("string")).alias("review_id")
     return typed_tips(numbered, extra=[tip_id])
 
 
-def fact_review(review: DataFrame, tip: DataFrame, businesses: DataFrame, strip_text: bool = False) -> DataFrame:
+def fact_review(
+    review: DataFrame, tip: DataFrame, businesses: DataFrame, strip_text: bool = False, tip_ids: bool = True
+) -> DataFrame:
     """Every review and tip of a business in ``businesses``, as one table.
 
     Reviews keep their values with ``isTip`` false; tips get ids, typed
     fields and null review measures with ``isTip`` true. Repeated rows are
     kept; null or unknown ``business_id`` drops the row. ``strip_text``
-    deletes line feeds from the text.
+    deletes line feeds from the text. Without ``tip_ids`` tips get null ids
+    and need not be sorted.
     """
     # Restricted first, so that only the tips that stay are sorted and numbered.
     reviews, tips = (restrict_to(rows, businesses, ["business_id"]) for rows in (typed_reviews(review), tip))
-    facts = stack_review_rows(reviews, keyed_tips(tips))
+    facts = stack_review_rows(reviews, keyed_tips(tips) if tip_ids else typed_tips(tips))
     if strip_text:
         facts = facts.withColumn("text", strip_line_feeds("text"))
     return facts.select(*FACT_REVIEW_SCHEMA.fieldNames())
@@ -212,7 +216,7 @@ class Warehouse:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def build_warehouse(inputs: RawInputs, strip_text: bool = False) -> Warehouse:
+def build_warehouse(inputs: RawInputs, strip_text: bool = False, tip_ids: bool = True) -> Warehouse:
     """Build all ten tables of one run; keys agree across them.
 
     Keyed intermediates are materialised once in the checkpoint folder, so
@@ -231,7 +235,7 @@ def build_warehouse(inputs: RawInputs, strip_text: bool = False) -> Warehouse:
         categories=categories,
         businessCategories=bridge_business_category(keyed_food, categories),
         users=dim_user(inputs.reviewer),
-        review=fact_review(inputs.review, inputs.tip, business, strip_text=strip_text),
+        review=fact_review(inputs.review, inputs.tip, business, strip_text, tip_ids),
         year=dim_business_year(years),
         month=fact_checkin_month(years),
         attributes=dim_attributes(keyed_food),

@@ -48,7 +48,7 @@ categories AS (
 TIPS_CTE = """
 numbered_tips AS (
     SELECT *, row_number() OVER (ORDER BY business_id NULLS FIRST, compliment_count NULLS FIRST,
-        "date" NULLS FIRST, text NULLS FIRST, user_id NULLS FIRST) AS tip_n
+        "date" NULLS FIRST, md5(text) NULLS FIRST, user_id NULLS FIRST) AS tip_n
     FROM tip
 ),
 tips AS (

@@ -8,7 +8,10 @@ import io
 import pytest
 
 from starforge import jobs
+from starforge.plans.cleaning import surviving_businesses
+from starforge.plans.warehouse import fact_review
 from starforge.sources.sinks import JdbcTarget
+from starforge.sources.tables import RawInputs
 
 BATCH_JOBS = [
     "dim_location", "dim_business", "dim_category", "bridge_business_category", "dim_attributes",
@@ -41,6 +44,21 @@ def test_business_filters_reach_the_scan(spark, sf_dir):
     assert not any("attributes" in line or "hours" in line for line in schemas)
 
 
+def test_the_business_dimension_reads_no_nested_records(spark, sf_dir):
+    """Its keys are laid out in a checkpoint, which must hold only what the table needs."""
+    keyed = jobs._keyed_listings(spark, sf_dir)
+    assert not {"attributes", "hours"} & set(keyed.columns)
+
+
+def test_tips_without_ids_are_not_laid_out(spark, sf_dir):
+    raw = RawInputs.read(spark, sf_dir)
+    businesses = surviving_businesses(raw.business)
+    without_ids = fact_review(raw.review, raw.tip, businesses, tip_ids=False)
+    assert "ExistingRDD" not in _formatted_plan(without_ids)
+    assert without_ids.where("isTip AND review_id IS NOT NULL").count() == 0
+    assert without_ids.count() == fact_review(raw.review, raw.tip, businesses).count()
+
+
 def test_jdbc_target_options_come_from_arguments():
     # Connection settings made up for the test; nothing connects.
     target = JdbcTarget(
