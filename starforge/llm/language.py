@@ -8,6 +8,7 @@ languages a text has is chosen by the likelihood less a penalty per language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,21 +21,39 @@ from starforge.llm.batches import column, per_text, slices
 
 BUCKETS = 1 << 14
 BLOCK = 64
+PART = 1 << 13
 UNKNOWN = "und"
 
 
-def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the trigram at each byte, and where each text begins.
+def _prepared(texts: list[str]) -> list[bytes]:
+    """The texts in lower case between spaces."""
+    return [f" {t.lower()} ".encode() for t in texts]
 
-    Texts are put in lower case between spaces. The last two bytes of a text
-    begin no trigram and get the bucket after the last.
+
+def _trigrams(data: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket of the trigram at each byte, and where each block begins.
+
+    The last two bytes of a text begin no trigram and get the bucket after the
+    last. Each text is cut into blocks of its own. They come ``PART`` at a time,
+    so that a very long text needs little more memory than its bytes.
     """
-    data = [f" {t.lower()} ".encode() for t in texts]
-    ends = np.cumsum([len(d) for d in data])
-    code = np.frombuffer(b"".join(data) + b"  ", np.uint8).astype(np.uint32)
-    code = (code[:-2] << 16 | code[1:-1] << 8 | code[2:]) * np.uint32(0x9E3779B1) >> np.uint32(18)
-    code[ends - 1] = code[ends - 2] = BUCKETS
-    return code, np.concatenate(([0], ends[:-1]))
+    sizes = np.array([len(d) for d in data], np.int64)
+    ends = np.cumsum(sizes)
+    blocks = _block_counts(sizes)
+    within = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    begins = np.repeat(ends - sizes, blocks) + within * BLOCK
+    joined = np.frombuffer(b"".join([*data, b"  "]), np.uint8)
+    for i in range(0, len(begins), PART):
+        start, stop = begins[i], begins[i + PART] if i + PART < len(begins) else ends[-1]
+        code = joined[start : stop + 2].astype(np.uint32)
+        code = (code[:-2] << 16 | code[1:-1] << 8 | code[2:]) * np.uint32(0x9E3779B1) >> np.uint32(18)
+        for last in (ends - 1, ends - 2):
+            code[last[(last >= start) & (last < stop)] - start] = BUCKETS
+        yield code, begins[i : i + PART] - start
+
+
+def _block_counts(sizes: np.ndarray) -> np.ndarray:
+    return -(-sizes // BLOCK)
 
 
 @dataclass(frozen=True)
@@ -46,13 +65,12 @@ class LanguageModel:
 
     def proportions(self, texts: list[str], penalty: float = 2.0) -> np.ndarray:
         """Each text's share of every language (rows sum to 1)."""
-        code, starts = _trigrams(texts)
-        sizes = np.diff(np.append(starts, len(code)))
-        blocks = -(-sizes // BLOCK)
+        data = _prepared(texts)
+        blocks = _block_counts(np.array([len(d) for d in data]))
         owner = np.repeat(np.arange(len(texts)), blocks)
         first = np.concatenate(([0], np.cumsum(blocks)[:-1]))
-        at = starts[owner] + (np.arange(len(owner)) - first[owner]) * BLOCK
-        scores = np.add.reduceat(self.weights[code], at, axis=0, dtype=np.float64)
+        parts = [np.add.reduceat(self.weights[code], at, axis=0, dtype=np.float64) for code, at in _trigrams(data)]
+        scores = np.concatenate(parts)
         top = scores.max(axis=1, keepdims=True)
         likelihood = np.exp(np.maximum(scores - top, -300))
 
@@ -101,8 +119,8 @@ def train_language_model(
             for part in slices(batch, 1):
                 names, texts = part.column(0).to_pylist(), part.column(1).to_pylist()
                 for name in set(names):
-                    code, _ = _trigrams([t for n, t in zip(names, texts) if n == name])
-                    sums[name] = sums.get(name, 0) + np.bincount(code, minlength=BUCKETS + 1)[:BUCKETS]
+                    for code, _ in _trigrams(_prepared([t for n, t in zip(names, texts) if n == name])):
+                        sums[name] = sums.get(name, 0) + np.bincount(code, minlength=BUCKETS + 1)[:BUCKETS]
         for name, values in sums.items():
             used = np.flatnonzero(values)
             yield pa.RecordBatch.from_arrays(

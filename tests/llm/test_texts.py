@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from starforge.llm.codec import decode_documents, encode_documents
 from starforge.llm.jobs import tokenizer_file
-from starforge.llm.language import identify_languages, train_language_model
+from starforge.llm.language import BUCKETS, LanguageModel, _trigrams, identify_languages, train_language_model
 from starforge.llm.merging import read_ranks
 from starforge.llm.quality import Rule, Text, judge, keep_good, order_rules
 from starforge.llm.token_counts import count_tokens
@@ -124,7 +125,7 @@ def test_token_files_keep_order_offsets_and_ids(spark, odd_docs):
     assert Counter((r.doc_id, bytes(r.ids)) for r in rows) == expected(odd_docs, ids)
 
 
-def testdifferent_words_are_told_apart():
+def test_different_words_are_told_apart():
     """Words of all lengths, of which many repeat and many differ in one byte only."""
     rng = np.random.default_rng(2)
     words = [bytes(rng.integers(0, 3, n % 70 + 1).astype(np.uint8)) for n in range(3000)] + [i.to_bytes(4, "big") for i in range(200_000)]
@@ -167,6 +168,21 @@ def test_languages_of_odd_texts(spark, odd_docs):
     assert identify_languages(odd_docs, None).where("lang_pred != 'und'").count() == 0
 
 
+def test_a_very_long_text_is_scored_in_bounded_memory():
+    """The text, 20 MB of made-up words, turns from one language to another midway."""
+    data = [f" {t} ".encode() for t in ("abc abd " * 100, "xyz xyw " * 100)]
+    counts = np.column_stack([sum(np.bincount(code, minlength=BUCKETS + 1) for code, _ in _trigrams([d])) for d in data])
+    weights = np.log((counts + 0.5) / (counts + 0.5).sum(axis=0)).astype(np.float32)
+    weights[BUCKETS] = 0
+    text = "abc abd " * 1_250_000 + "xyz xyw " * 1_250_000
+    tracemalloc.start()
+    shares = LanguageModel(("a", "x"), weights).proportions([text, "abc abd"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(shares, [[0.5, 0.5], [1, 0]], atol=0.01)
+    assert peak < 300_000_000
+
+
 def test_digest_of_an_empty_document(spark):
     content = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
