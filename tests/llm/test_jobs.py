@@ -49,6 +49,10 @@ def plain_quality(text):
     again, symbols, chars = len(lines) - len(set(lines)), sum(c in "#*$%&|<>" for c in text), sum(map(len, words))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     good = 10 * symbols <= len(words) and 2 * again <= len(lines) and 2 * len(words) <= chars <= 15 * len(words)
+    lettered = sum(any("a" <= c.lower() <= "z" or c > "\x7f" for c in w) for w in words)
+    cut = sum(line.rstrip(" \t\r\v\f").endswith(("...", "\u2026")) for line in lines)
+    bullets = sum(line.lstrip(" \t\r\v\f").startswith(("- ", "* ", "\u2022")) for line in lines)
+    good &= 10 * lettered >= 7 * len(words) and (cut < 3 or 10 * cut <= 3 * len(lines)) and (bullets < 3 or 10 * bullets <= 9 * len(lines))
     return len(words), chars, symbols, again, repeated, failed, good and not failed
 
 

@@ -17,7 +17,7 @@ from starforge.llm.codec import decode_documents, encode_documents
 from starforge.llm.jobs import tokenizer_file
 from starforge.llm.language import BUCKETS, LanguageModel, _trigrams, identify_languages, train_language_model
 from starforge.llm.merging import read_ranks
-from starforge.llm.quality import Rule, Text, judge, keep_good, order_rules
+from starforge.llm.quality import RULES, Rule, Text, judge, keep_good, order_rules
 from starforge.llm.token_counts import count_tokens
 from starforge.llm.token_files import different_words, read_token_files, write_token_files
 from starforge.session import new_work_dir
@@ -82,6 +82,31 @@ def test_rules_run_by_rejections_per_cost(spark):
     assert Text("a b").words == [b"a", b"b"]
 
 
+def test_rules_are_ordered_by_what_earlier_rules_leave(spark):
+    """Texts made up for the test: most begin with a, some of them and a few others end in b."""
+    texts = ["a..."] * 60 + ["a..b"] * 50 + ["...b"] * 5 + ["...c"] * 20
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+
+    def rule(name, rejects):
+        return Rule(name, lambda t: sum(range(20_000)) > 0 and rejects(t.data))
+
+    rules = [rule("b", lambda d: d.endswith(b"b")), rule("c", lambda d: d.endswith(b"c")), rule("a", lambda d: d.startswith(b"a"))]
+    # Alone, b rejects more than c, but a leaves it few texts to reject.
+    assert [r.name for r in order_rules(docs, rules, fraction=1.0)] == ["a", "c", "b"]
+
+
+def test_later_rules_look_at_lines_and_letters(spark):
+    """Texts made up for the test, long enough for the rules on words."""
+    words = " ".join(f"word{i}" for i in range(20))
+    lists, cut = ["\n".join(f"{mark} {i} {words}" for i in range(5)) for mark in ("-", "and")], "\n".join(f"{i} {words}..." for i in range(5))
+    numbers = " ".join(str(i) for i in range(100, 200))
+    texts = [lists[0], lists[1], cut, numbers, f"- {words} {numbers[:40]} {words} {words[:-1]}..."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: not any(r.rejects(Text(t)) for r in RULES) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.kept for r in judge(docs).collect()} == expected
+    assert [r.name for r in RULES[2:] for t in texts if r.rejects(Text(t))] == ["few letters", "cut lines", "bullets"]
+
+
 def test_token_counts_match_the_library(odd_docs):
     content = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(content.decode())
