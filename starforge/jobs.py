@@ -23,7 +23,7 @@ from starforge.plans.cleaning import FACT_REVIEW_SCHEMA, food_businesses, food_r
 from starforge.plans.fair_ratings import adjusted_ratings
 from starforge.plans.nearby import nearby_competition
 from starforge.plans.recommendations import recommend
-from starforge.session import lasting_dir
+from starforge.session import brief_work_dir, lasting_dir
 from starforge.sources.schemas import INPUT_SCHEMAS, LOCATION_COLUMNS
 from starforge.sources.sinks import ParquetTarget, conform_types
 from starforge.sources.tables import RawInputs, read_input, table_path
@@ -341,9 +341,10 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_reload_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse twice into one target and report per table whether
-    the second load changed it."""
-    target = ParquetTarget(lasting_dir(spark, "warehouse", source_dir))
-    return ld.reload_check(spark, _inputs(spark, source_dir), target)
+    the second load changed it. The target is a folder of this run alone, so
+    the stored warehouse stays as it is and may be loaded at the same time."""
+    with brief_work_dir(spark, "warehouse-reload") as path:
+        return ld.reload_check(spark, _inputs(spark, source_dir), ParquetTarget(path))
 
 
 def warehouse_referential_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ executors. The library never falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
@@ -64,6 +66,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def brief_work_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A folder as from ``new_work_dir``, for a with block only: it is removed at the end."""
+    path = new_work_dir(spark, label)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def lasting_dir(spark: SparkSession, label: str, source_dir: str) -> str:
     """The folder that keeps what job ``label`` makes from ``source_dir``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -13,7 +14,7 @@ from starforge.functions.records import parse_flag_record
 from starforge.plans.analytics import _open_minutes
 from starforge.plans.loads import table_fingerprint
 from starforge.plans.prediction import review_star_predictions
-from starforge.session import lasting_dir
+from starforge.session import checkpoint_root, lasting_dir
 from starforge.sources.tables import read_input
 
 
@@ -36,6 +37,15 @@ def test_reload_changes_nothing(spark, small_dir):
     assert not any(r.changed for r in jobs.warehouse_reload_check(spark, small_dir).collect())
 
 
+def test_reload_check_leaves_the_stored_warehouse_alone(spark, small_dir):
+    jobs.warehouse_load(spark, small_dir)
+    users = f"{lasting_dir(spark, 'warehouse', small_dir)}/users"
+    files = spark.read.parquet(users).inputFiles()
+    jobs.warehouse_reload_check(spark, small_dir)
+    assert spark.read.parquet(users).inputFiles() == files
+    assert not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/runs/warehouse-reload-*")
+
+
 def test_fingerprint_sees_a_value_that_moves_between_columns(spark):
     first, second = (table_fingerprint(spark.createDataFrame([row], "a int, b int")).first() for row in ((None, 5), (5, None)))
     assert first != second
