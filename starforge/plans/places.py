@@ -36,11 +36,13 @@ def _rare_pairs(listings: DataFrame) -> DataFrame:
     """
     padded = F.concat(F.lit("^"), F.col("name"))
     pairs = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.substring(padded, i, F.lit(2))))
-    each = listings.select("business_id", F.explode(pairs).alias("pair"))
+    each = listings.select("*", F.explode(pairs).alias("pair"))
     counts = each.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
-    ranked = each.join(counts, "pair").groupBy("business_id").agg(F.array_sort(F.collect_list(F.struct("n", "pair"))).alias("ranked"))
+    # Hashed by pair: the multiplied rows are many more than Spark estimates, and would be sent whole to every task.
+    counted = each.join(counts.hint("shuffle_hash"), "pair")
+    ranked = counted.groupBy(*listings.columns).agg(F.array_sort(F.collect_list(F.struct("n", "pair"))).alias("ranked"))
     needed = F.floor(F.length("name") / (CHARACTERS_PER_EDIT - 1)).cast("int") * 2 + 1
-    return listings.join(ranked, "business_id").withColumn("pairs", F.slice("ranked.pair", F.lit(1), needed)).drop("ranked")
+    return ranked.withColumn("pairs", F.slice("ranked.pair", F.lit(1), needed)).drop("ranked")
 
 
 def duplicate_places(businesses: DataFrame, within_m: float = 100.0) -> DataFrame:
@@ -76,7 +78,8 @@ def duplicate_places(businesses: DataFrame, within_m: float = 100.0) -> DataFram
     edits_allowed = F.floor(longer / CHARACTERS_PER_EDIT)
     metres = great_circle_km(*[F.col(p + c) for p in ("", "other_") for c in POSITION]) * 1000
     return (
-        here.join(there, [*CUBES, "pair"])
+        # Merged because neither side is small once its rows are multiplied.
+        here.join(there.hint("merge"), [*CUBES, "pair"])
         .where("business_id < other_business_id")
         # Several pairs in common: the match counts at the first one.
         .where(F.get(F.array_intersect("pairs", "other_pairs"), F.lit(0)) == F.col("pair"))

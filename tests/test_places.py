@@ -50,3 +50,11 @@ def test_pairs_equal_a_comparison_of_all(spark):
     assert {(r.business_a, r.business_b): r.name_edits for r in got} == expected
     places = {b: at for b, _, at in known}
     assert all(r.distance_m == pytest.approx(_metres(places[r.business_a], places[r.business_b]), abs=1e-3) for r in got)
+
+
+def test_no_task_holds_all_listings(spark, tmp_path):
+    path = str(tmp_path / "listings")
+    spark.range(1000).selectExpr("string(id) business_id", "concat('Taco ', id) name", "40 + id / 1e4 latitude", "-80D longitude").write.parquet(path)
+    pairs = duplicate_places(spark.read.parquet(path))
+    assert pairs.count() > 0
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
